@@ -20,7 +20,7 @@ def drop_null_keys(df: DataFrame, key) -> DataFrame:
     return df.where(cond)
 
 
-def keep_least(df: DataFrame, key, order=None, cluster_by=None) -> DataFrame:
+def keep_least(df: DataFrame, key, order=None, cluster_by=None, ranged: bool = False) -> DataFrame:
     """Keep one row per key: the least by ``order`` (default: all other columns in table order).
 
     Ascending order puts null lowest and NaN highest, which is Spark's double
@@ -28,12 +28,19 @@ def keep_least(df: DataFrame, key, order=None, cluster_by=None) -> DataFrame:
     (vessel and reading time), so the hash exchange spreads a busy vessel over
     all tasks.  ``cluster_by`` (a subset of the key plus derived columns already
     on ``df``) lets a caller hash by a coarser key it needs downstream, so the
-    next window or join reuses this exchange.
+    next window or join reuses this exchange.  With ``ranged`` the rows are
+    range-partitioned on the key instead: tasks stay balanced, each task holds
+    a contiguous run of one or a few vessels in time order, and a write
+    partitioned by vessel then makes about one file per task instead of one
+    per task and vessel.
     """
     key = list(key)
     if order is None:
         order = [c for c in df.columns if c not in key]
-    if cluster_by is not None:
+    if ranged:
+        df = df.repartitionByRange(*[F.col(k) for k in key])
+        part = key
+    elif cluster_by is not None:
         df = df.repartition(*[F.col(c) for c in cluster_by])
         part = list(cluster_by) + [k for k in key if k not in cluster_by]
     else:

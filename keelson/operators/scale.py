@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelson import fleet
 from keelson.functions.columns import nan_to_null
 from keelson.operators.joins import attach_small
+from keelson.sources.workspace import materialize
 
 
 def channel_stats(df: DataFrame, columns, by=None) -> DataFrame:
@@ -74,10 +75,12 @@ def pooled_zscore(df: DataFrame, members, entity: str = fleet.ENTITY, out: str =
 
     The statistics pool every non-null cell of the entity's rows (NaN counts as
     null).  They are aggregated from the exploded cells with partial aggregation,
-    then attached per entity with a size-checked broadcast.  A cell is null where
-    it is null or the deviation is zero or null.
+    then attached per entity with a size-checked broadcast.  The input is
+    materialised once for the two passes.  A cell is null where it is null or
+    the deviation is zero or null.
     """
     arr = F.array(*[nan_to_null(c) for c in members])
+    df = materialize(df, "zscore-input")
     cells = df.select(entity, F.explode(arr).alias("_cell"))
     stats = cells.groupBy(entity).agg(F.avg("_cell").alias("mean"), F.stddev_pop("_cell").alias("stddev"))
     withz = df.withColumn(out, arr)

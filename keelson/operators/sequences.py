@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keelson import fleet
 from keelson.operators.joins import attach_small
+from keelson.sources.workspace import materialize
 
 BUCKET = "_bucket"
 
@@ -69,13 +70,15 @@ def sequence_samples(df: DataFrame, value: str, entity: str = fleet.ENTITY, time
     length-1 rows of each block are copied to the block before, so every window
     is complete inside one block and no task holds more than a block per vessel.
     Statistics come from per-row window counts (weights), not from the exploded
-    windows.
+    windows.  The narrow input is materialised once, since the offsets,
+    statistics and windows all read it.
     """
     if block_rows < length:
         raise ValueError("block_rows must be at least the sequence length")
     L = length
     keep = [BUCKET] if BUCKET in df.columns else []
-    pos = with_positions(df.select(entity, time, value, *keep), entity, time, bucket_seconds)
+    series = materialize(df.select(entity, time, value, *keep), "sequence-input")
+    pos = with_positions(series, entity, time, bucket_seconds)
     p = F.col("_pos")
     e = F.least(F.col("_n"), F.lit(end)) if end is not None else F.col("_n")
     last_start = e - F.lit(L) + (F.lit(0) if include_last else F.lit(-1))

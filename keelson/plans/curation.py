@@ -18,8 +18,8 @@ from keelson.sources.workspace import scratch_path
 def curate(spark: SparkSession, data_dir: str, root: str) -> dict:
     """Write the curated engine and voyage tables under ``root``; returns their paths."""
     paths = {"engine": f"{root}/engine", "voyage": f"{root}/voyage"}
-    publish(clean_engine(spark, data_dir), paths["engine"])
-    publish(clean_voyage(spark, data_dir), paths["voyage"])
+    publish(clean_engine(spark, data_dir, ranged=True), paths["engine"])
+    publish(clean_voyage(spark, data_dir, ranged=True), paths["voyage"])
     return paths
 
 

@@ -28,7 +28,7 @@ KEY = list(fleet.KEY)
 
 
 def clean_feed(df: DataFrame, vessels=None, exclude: bool = False, period: bool = True,
-               cluster_by=None, order=None) -> DataFrame:
+               cluster_by=None, order=None, ranged: bool = False) -> DataFrame:
     """Null keys dropped, optional vessel filter and analysis period, one row per key.
 
     Of rows sharing a key, the least by the remaining columns in table order
@@ -39,7 +39,7 @@ def clean_feed(df: DataFrame, vessels=None, exclude: bool = False, period: bool
         df = for_vessels(df, vessels, exclude=exclude)
     if period:
         df = within_period(df)
-    return keep_least(df, KEY, order=order, cluster_by=cluster_by)
+    return keep_least(df, KEY, order=order, cluster_by=cluster_by, ranged=ranged)
 
 
 def clean_engine(spark: SparkSession, data_dir: str, **kw) -> DataFrame:

@@ -19,10 +19,12 @@ def write_per_vessel(df: DataFrame, root: str, entity: str = fleet.ENTITY) -> st
     """Write one Parquet table per vessel under ``root``; returns the glob naming them all.
 
     The vessel code stays a data column in every table; a copy is the folder name.
-    Rows are not hashed by vessel first: a busy vessel would then be written by a
-    single task.  Each task writes its share of every vessel it holds.
+    Rows are range-partitioned on (vessel, time) first: each task writes one or
+    a few vessels' folders, and a busy vessel is still spread over many tasks
+    (hashing by vessel alone would give it a single task).
     """
     (df.withColumn(_PART, F.col(entity))
+       .repartitionByRange(F.col(entity), F.col(fleet.TIME))
        .write.mode("errorifexists").partitionBy(_PART).parquet(root))
     return f"{root.rstrip('/')}/{_PART}=*"
 

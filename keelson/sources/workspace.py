@@ -37,3 +37,17 @@ def stable_path(spark: SparkSession, name: str, *parts: str) -> str:
     """A folder that later runs find again, e.g. the model trained on one data folder."""
     tag = hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/keelson/{name}-{tag}"
+
+
+def materialize(df, name: str = "materialized"):
+    """Write ``df`` as a Parquet table in the shared working folder and continue from it.
+
+    Multi-pass operators (statistics first, then a pass that uses them) read
+    their narrow input several times; writing it once means the raw feed is
+    scanned and deduplicated once, and the written table survives the loss of
+    any executor.  The table is computed in a single job and stored columnar.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

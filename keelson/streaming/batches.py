@@ -23,9 +23,13 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.select(*self.schema.fieldNames())
-           .write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}"))
+    def write(self, df: DataFrame, batch_id: int, sort_by=None) -> None:
+        """Write one batch; ``sort_by`` orders rows within each file so Parquet
+        row-group statistics stay tight and later range filters skip them."""
+        out = df.select(*self.schema.fieldNames())
+        if sort_by:
+            out = out.sortWithinPartitions(*sort_by)
+        out.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def read(self, spark: SparkSession, before: int | None = None, with_batch: bool = False) -> DataFrame:
         """Rows of committed batches (only those before ``before`` when given)."""
