@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson import fleet
 from keelson.functions.columns import clamp, is_present, nan_to_null, zero_if_missing
+from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, bucket_widths
 
 
 def zero_fill(df: DataFrame, columns=None) -> DataFrame:
@@ -33,7 +34,8 @@ def ranges_dict(ranges_df: DataFrame) -> dict:
 
 
 def gap_fill(df: DataFrame, columns, entity: str = fleet.ENTITY, time: str = fleet.TIME,
-             bucket_seconds: int = 3600, keep_bucket: bool = False) -> DataFrame:
+             widths: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+             keep_bucket: bool = False) -> DataFrame:
     """Fill missing readings per vessel in time order.
 
     A missing value (null or NaN) takes the vessel's latest earlier present value;
@@ -41,16 +43,19 @@ def gap_fill(df: DataFrame, columns, entity: str = fleet.ENTITY, time: str = fle
     for a vessel stays null.  Input must hold one row per (entity, time).
 
     A window over a whole vessel would put a busy vessel's history into one task.
-    Instead rows are windowed within (vessel, time bucket); each bucket's last
-    present value is carried across the small per-bucket summary table, which has
-    at most one row per vessel and bucket however dense the series get, and joined
-    back on (vessel, bucket).  An existing ``_bucket`` column is reused, so input
-    already hashed by (vessel, bucket) is not shuffled again.
+    Instead rows are windowed within (vessel, time bucket), with bucket widths
+    sized per vessel (see :mod:`keelson.operators.buckets`); each bucket's last
+    present value is carried across the small per-bucket summary table and
+    joined back on (vessel, bucket).  An existing ``_bucket`` column is reused
+    and input already hashed by (vessel, bucket) is not shuffled again;
+    otherwise ``widths`` (or widths computed from ``df``'s keys) assign buckets.
     """
     columns = list(columns)
-    bucket = "_bucket"
+    bucket = BUCKET
     if bucket not in df.columns:
-        df = df.withColumn(bucket, F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * 1_000_000)))
+        if widths is None:
+            widths = bucket_widths(df.select(entity, time), entity, time, rows_per_bucket)
+        df = assign_buckets(df, widths, entity, time).repartition(entity, bucket)
     df = df.withColumns({c: nan_to_null(c) for c in columns})
 
     # Per bucket: the last present value and the first present value of each channel.

@@ -26,27 +26,27 @@ def keep_least(df: DataFrame, key, order=None, cluster_by=None, ranged: bool = F
     Ascending order puts null lowest and NaN highest, which is Spark's double
     ordering.  Null key parts group together.  The key has high cardinality
     (vessel and reading time), so the hash exchange spreads a busy vessel over
-    all tasks.  ``cluster_by`` (a subset of the key plus derived columns already
-    on ``df``) lets a caller hash by a coarser key it needs downstream, so the
-    next window or join reuses this exchange.  With ``ranged`` the rows are
-    range-partitioned on the key instead: tasks stay balanced, each task holds
-    a contiguous run of one or a few vessels in time order, and a write
-    partitioned by vessel then makes about one file per task instead of one
-    per task and vessel.
+    all tasks, and Spark keeps only each split's least row per key before the
+    exchange, so even a key arriving a huge number of times sends at most one
+    row per input split across the network.
+
+    ``cluster_by`` (columns on ``df``) or ``ranged`` then lays the survivors out
+    for what comes next: hashed by ``cluster_by`` so a following window or join
+    reuses the exchange, or range-partitioned on the key so tasks stay balanced
+    and a write partitioned by vessel makes about one file per task.  The
+    layout step runs after the deduplication, on unique keys, so no hot group
+    of copies can pile up in one task.
     """
     key = list(key)
     if order is None:
         order = [c for c in df.columns if c not in key]
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    out = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     if ranged:
-        df = df.repartitionByRange(*[F.col(k) for k in key])
-        part = key
-    elif cluster_by is not None:
-        df = df.repartition(*[F.col(c) for c in cluster_by])
-        part = list(cluster_by) + [k for k in key if k not in cluster_by]
-    else:
-        part = key
-    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+        return out.repartitionByRange(*[F.col(k) for k in key])
+    if cluster_by is not None:
+        return out.repartition(*[F.col(c) for c in cluster_by])
+    return out
 
 
 def keep_first_arrival(df: DataFrame, key, arrival) -> DataFrame:

@@ -12,16 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson import fleet
+from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, bucket_widths
 from keelson.operators.joins import attach_small
 from keelson.sources.workspace import materialize
 
-BUCKET = "_bucket"
-
-
-def with_bucket(df: DataFrame, time: str = fleet.TIME, bucket_seconds: int = 3600) -> DataFrame:
-    """Add the time bucket a reading falls in (whole multiples of ``bucket_seconds``)."""
-    return df.withColumn(BUCKET, F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_seconds * 1_000_000)))
-
 
 def series_length(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.TIME) -> DataFrame:
     """Number of distinct reading times per entity; reads only the key columns."""
@@ -29,7 +23,7 @@ def series_length(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet
 
 
 def with_positions(df: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.TIME,
-                   bucket_seconds: int = 3600) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_pos`` (0-based rank in time order within the entity) and ``_n`` (series length).
 
     Rows are numbered within (entity, time bucket); each bucket's offset is a
@@ -37,7 +31,8 @@ def with_positions(df: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.
     (entity, time).
     """
     if BUCKET not in df.columns:
-        df = with_bucket(df, time, bucket_seconds)
+        df = assign_buckets(df, bucket_widths(df.select(entity, time), entity, time, rows_per_bucket),
+                            entity, time)
     counts = df.groupBy(entity, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     order = Window.partitionBy(entity).orderBy(BUCKET)
     offsets = counts.select(
@@ -54,7 +49,7 @@ def with_positions(df: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.
 def sequence_samples(df: DataFrame, value: str, entity: str = fleet.ENTITY, time: str = fleet.TIME,
                      length: int = fleet.SEQUENCE_LENGTH, start: int = 0, end: int | None = None,
                      include_last: bool = False, block_rows: int = 10_000,
-                     bucket_seconds: int = 3600) -> DataFrame:
+                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Cut each entity's ``value`` series into stride-1 windows of ``length`` rows, z-scored.
 
     Positions run 0..n-1 in time order.  The range is [start, e) with
@@ -78,7 +73,7 @@ def sequence_samples(df: DataFrame, value: str, entity: str = fleet.ENTITY, time
     L = length
     keep = [BUCKET] if BUCKET in df.columns else []
     series = materialize(df.select(entity, time, value, *keep), "sequence-input")
-    pos = with_positions(series, entity, time, bucket_seconds)
+    pos = with_positions(series, entity, time, rows_per_bucket)
     p = F.col("_pos")
     e = F.least(F.col("_n"), F.lit(end)) if end is not None else F.col("_n")
     last_start = e - F.lit(L) + (F.lit(0) if include_last else F.lit(-1))

@@ -8,7 +8,6 @@ would lift the zeros to the lower bounds).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +18,10 @@ from keelson.operators.clean import clip, gap_fill, zero_fill
 from keelson.operators.regression import PREDICTION, fit_speed_model
 from keelson.operators.evaluate import rmse
 from keelson.operators.scale import channel_stats, standardize
-from keelson.plans.cleaning import engine_ranges
+from keelson.plans.cleaning import engine_bucket_widths, engine_ranges
 from keelson.plans.modelling import model_path
 from keelson.plans.tables import KEY, aligned_table
+from keelson.sources.workspace import materialize
 
 CLEANING = {"prune": True, "clip": True, "gap_fill": True, "collapse_banks": "skip_missing",
             "standardize": "training_statistics", "fill_value": 0.0}
@@ -32,7 +32,7 @@ def cleaned_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = aligned_table(spark, data_dir)
     channels = [c for c in rows.columns if c not in KEY]
     clipped = clip(rows, engine_ranges(spark, data_dir, channels))
-    filled = gap_fill(clipped, channels)
+    filled = gap_fill(clipped, channels, widths=engine_bucket_widths(spark, data_dir))
     return collapse_banks(filled, skip_missing=True)
 
 
@@ -45,7 +45,7 @@ def scale_features(df: DataFrame, stats: DataFrame) -> DataFrame:
 
 def cleaned_table(spark: SparkSession, data_dir: str):
     """(cleaned rows of every vessel, one-row training statistics)."""
-    base = cleaned_unscaled(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    base = materialize(cleaned_unscaled(spark, data_dir), "cleaned-unscaled")
     features = [c for c in base.columns if c not in KEY and c != fleet.LABEL]
     stats = channel_stats(base.where(F.col(fleet.ENTITY).isin(fleet.TRAINING_VESSELS)), features)
     stats = spark.createDataFrame([stats.first()], stats.schema)

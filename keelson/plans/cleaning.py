@@ -11,7 +11,9 @@ from keelson.operators.align import prune_channels
 from keelson.operators.banks import collapse_banks, select_sensor_bank
 from keelson.operators.clean import clip, gap_fill, ranges_dict, zero_fill
 from keelson.operators.scale import minmax_scale
-from keelson.operators.sequences import BUCKET, with_bucket
+from keelson.operators.align import within_period
+from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, bucket_widths
+from keelson.operators.dedup import drop_null_keys
 from keelson.plans.tables import KEY, clean_feed
 from keelson.sources.feeds import channel_ranges, engine_feed
 
@@ -67,16 +69,23 @@ def select_sensor_bank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_sensor_bank(engine_feed(spark, data_dir), "cylExhGasOutTempN")
 
 
-def filled_engine(spark: SparkSession, data_dir: str, columns=None, bucket_seconds: int = 3600) -> DataFrame:
+def engine_bucket_widths(spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Per-vessel bucket widths from the engine feed's in-period key columns alone."""
+    keys = within_period(drop_null_keys(engine_feed(spark, data_dir).select(*KEY), KEY))
+    return bucket_widths(keys, rows_per_bucket=rows_per_bucket)
+
+
+def filled_engine(spark: SparkSession, data_dir: str, columns=None,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Deduplicated in-period engine rows with gaps filled per vessel in time order.
 
-    The deduplication hashes rows by (vessel, time bucket), which the gap fill
-    windows over, so the two share one exchange.
+    Bucket widths come from a key-only pass; the survivors are hashed by
+    (vessel, bucket), which the gap fill's windows and joins then reuse.
     """
     columns = fleet.ENGINE_CHANNELS if columns is None else list(columns)
-    engine = with_bucket(engine_feed(spark, data_dir), fleet.TIME, bucket_seconds)
-    base = clean_feed(engine, cluster_by=[fleet.ENTITY, BUCKET], order=fleet.ENGINE_CHANNELS)
-    return gap_fill(base, columns, bucket_seconds=bucket_seconds, keep_bucket=True)
+    widths = engine_bucket_widths(spark, data_dir, rows_per_bucket)
+    base = assign_buckets(clean_feed(engine_feed(spark, data_dir)), widths)
+    return gap_fill(base.repartition(fleet.ENTITY, BUCKET), columns, keep_bucket=True)
 
 
 def gap_fill_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Gap fill and sequence samples against plain-Python versions on generated series.
 
-The series are generated with many small time buckets and position blocks, so
+The series are cut into many small buckets (a few dozen rows) and position blocks, so
 the carry across buckets and the copies across blocks are exercised.
 """
 
@@ -52,7 +52,7 @@ def test_gap_fill_matches_bruteforce(spark):
     rows = series(1)
     df = spark.createDataFrame(rows, "vessel_code long, datetime timestamp, a double")
     got = {(r.vessel_code, r.datetime.replace(tzinfo=timezone.utc) if r.datetime.tzinfo is None else r.datetime): r.a
-           for r in gap_fill(df, ["a"], bucket_seconds=1800).collect()}
+           for r in gap_fill(df, ["a"], rows_per_bucket=25).collect()}
     want = brute_fill(rows)
     assert len(got) == len(want)
     for k, w in want.items():
@@ -83,7 +83,7 @@ def test_sequences_match_bruteforce(spark):
             by.setdefault(v, []).append(x)
     df = spark.createDataFrame(rows, "vessel_code long, datetime timestamp, v double")
     for start, end in [(0, None), (20, 170)]:
-        out = sequence_samples(df, "v", length=12, start=start, end=end, block_rows=25, bucket_seconds=600)
+        out = sequence_samples(df, "v", length=12, start=start, end=end, block_rows=25, rows_per_bucket=30)
         got = {}
         for r in out.collect():
             got.setdefault(r.vessel_code, []).append((r.start_time, r.x, r.y))
