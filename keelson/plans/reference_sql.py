@@ -374,3 +374,47 @@ BY_QUERY = {
     "sequence_samples": SEQUENCE_SAMPLES_SQL,
     "sequence_samples_range": SEQUENCE_SAMPLES_RANGE_SQL,
 }
+
+
+# Streaming jobs keep the first arrival of each key in file order, so their
+# reference SQL reads the feed files directly with their row numbers.
+# ``{engine}`` and ``{voyage}`` stand for the feed files' paths.
+
+def first_arrival(source: str, channels, widen: bool = False) -> str:
+    key = "CAST(vessel_code AS BIGINT) AS vessel_code" if widen else "vessel_code"
+    return (f"SELECT {key}, datetime, {cols(channels)} "
+            f"FROM read_parquet('{source}', file_row_number = true, filename = true) "
+            f"WHERE {KEY_PRESENT} AND {IN_PERIOD} "
+            f"QUALIFY row_number() OVER (PARTITION BY vessel_code, datetime ORDER BY filename, file_row_number) = 1")
+
+
+STREAM_DEDUP_ENGINE_SQL = (f"SELECT vessel_code, datetime, {channel_map(ENGINE)} "
+                           f"FROM ({first_arrival('{engine}', ENGINE)})")
+
+STREAM_DEDUP_VOYAGE_SQL = first_arrival("{voyage}", VOYAGE, widen=True)
+
+STREAM_ALIGN_FEEDS_SQL = (
+    f"SELECT e.vessel_code, e.datetime, {channel_map(ALIGNED)} "
+    f"FROM ({first_arrival('{engine}', ENGINE)}) e "
+    f"JOIN (SELECT * EXCLUDE (rpm, power) FROM ({first_arrival('{voyage}', VOYAGE, widen=True)})) v "
+    f"ON e.vessel_code = v.vessel_code AND e.datetime = v.datetime")
+
+STREAM_RANGE_ALERTS_SQL = f"""
+WITH e AS ({first_arrival('{engine}', ENGINE)}),
+cells AS (SELECT vessel_code, datetime, channel, value FROM (UNPIVOT e ON {cols(ENGINE)} INTO NAME channel VALUE value))
+SELECT c.vessel_code, c.datetime, c.channel, c.value, r.low, r.high
+FROM cells c JOIN channel_ranges r ON c.channel = r.channel
+WHERE c.value IS NOT NULL AND NOT isnan(c.value) AND (c.value < r.low OR c.value > r.high)"""
+
+STREAM_LATEST_VESSEL_STATE_SQL = f"""
+SELECT vessel_code, datetime, latitude, longitude, speed_overground, direction
+FROM ({first_arrival('{voyage}', VOYAGE, widen=True)})
+QUALIFY row_number() OVER (PARTITION BY vessel_code ORDER BY datetime DESC) = 1"""
+
+STREAMS = {
+    "stream_dedup_engine": STREAM_DEDUP_ENGINE_SQL,
+    "stream_dedup_voyage": STREAM_DEDUP_VOYAGE_SQL,
+    "stream_align_feeds": STREAM_ALIGN_FEEDS_SQL,
+    "stream_range_alerts": STREAM_RANGE_ALERTS_SQL,
+    "stream_latest_vessel_state": STREAM_LATEST_VESSEL_STATE_SQL,
+}
