@@ -197,3 +197,16 @@ def test_predictions_refuse_to_overwrite(spark, tmp_path):
     with pytest.raises(AnalysisException):
         write_predictions(df.withColumn("predictions", F.lit(0.0)), path)
     assert back.first().predictions == 1.5
+
+
+def test_hot_group_of_copies_keeps_exactly_one(spark):
+    from keelson.operators.quality import duplicate_conflicts, label_rejects
+    rows = [(5, t(0), 1.0, "f", i) for i in range(500)] + [(5, t(0), 0.5, "f", 900), (6, t(1), 2.0, "f", 901)]
+    df = spark.createDataFrame(rows, "vessel_code long, datetime timestamp, a double, _file string, _row long")
+    df = df.repartition(7)
+    labelled = label_rejects(df, start=t(-10), end=t(10)).collect()
+    accepted = [r for r in labelled if r.reason is None]
+    assert sorted((r.vessel_code, r.a) for r in accepted) == [(5, 0.5), (6, 2.0)]
+    assert sum(r.reason == "duplicate" for r in labelled) == 500
+    conflicts = duplicate_conflicts(df.drop("_file", "_row")).collect()
+    assert [(r.vessel_code, r.n_rows, r.n_versions) for r in conflicts] == [(5, 501, 2)]
