@@ -376,8 +376,9 @@ BY_QUERY = {
 }
 
 
-# Streaming jobs keep the first arrival of each key in file order, so their
-# reference SQL reads the feed files directly with their row numbers.
+# Streaming jobs keep the first arrival of each key in file order, and the
+# incremental merge splits the feed by file order, so their reference SQL reads
+# the feed files directly with their row numbers.
 # ``{engine}`` and ``{voyage}`` stand for the feed files' paths.
 
 def first_arrival(source: str, channels, widen: bool = False) -> str:
@@ -418,3 +419,24 @@ STREAMS = {
     "stream_range_alerts": STREAM_RANGE_ALERTS_SQL,
     "stream_latest_vessel_state": STREAM_LATEST_VESSEL_STATE_SQL,
 }
+
+
+def _merge_batch(source: str, first: bool) -> str:
+    half = f"file_row_number < (SELECT count(*) FROM read_parquet('{source}')) // 2"
+    cond = half if first else f"NOT ({half})"
+    return (f"SELECT vessel_code, datetime, {cols(ENGINE)} "
+            f"FROM read_parquet('{source}', file_row_number = true) "
+            f"WHERE {cond} AND {KEY_PRESENT} AND {IN_PERIOD} {least_row(ENGINE)}")
+
+
+# Upsert of the second half of the engine file (in row order) into the first half.
+INCREMENTAL_MERGE_READINGS_SQL = f"""
+WITH b1 AS ({_merge_batch('{engine}', True)}),
+b2 AS ({_merge_batch('{engine}', False)}),
+merged AS (
+  SELECT * FROM b1 WHERE NOT EXISTS (
+    SELECT 1 FROM b2 WHERE b2.vessel_code = b1.vessel_code AND b2.datetime = b1.datetime)
+  UNION ALL SELECT * FROM b2)
+SELECT vessel_code, datetime, {channel_map(ENGINE)} FROM merged"""
+
+STREAMS["incremental_merge_readings"] = INCREMENTAL_MERGE_READINGS_SQL
