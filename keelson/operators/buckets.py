@@ -1,13 +1,19 @@
-"""Time buckets sized to each vessel's density.
+"""Time buckets sized to each vessel's density, with hot buckets split further.
 
 Order-dependent operators window within (vessel, bucket) and carry values
 across buckets through a small summary table.  A fixed bucket width would give
 a busy vessel oversized buckets, so each vessel's width is chosen from its own
-reading count and time span, aiming at ``rows_per_bucket`` rows per bucket.
+reading count and time span, aiming at ``rows_per_bucket`` rows per bucket.  A
+burst far denser than the vessel's average can still overfill one bucket, so
+buckets holding more than twice the target are cut again at approximate time
+quantiles into ``SPLITS`` sub-buckets.  Bucket ids grow with time within a
+vessel, which is all the windowing needs.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +22,13 @@ from keelson.operators.joins import attach_small
 
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 50_000
+SPLITS = 64
+
+
+@dataclass
+class BucketPlan:
+    widths: DataFrame   # vessel, _origin, _width: one row per vessel
+    splits: DataFrame   # vessel, _coarse, _cuts: one row per hot bucket
 
 
 def bucket_widths(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.TIME,
@@ -33,9 +46,43 @@ def bucket_widths(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet
     return stats.select(entity, F.col("_t0").alias("_origin"), width.cast("long").alias("_width"))
 
 
-def assign_buckets(df: DataFrame, widths: DataFrame, entity: str = fleet.ENTITY,
-                   time: str = fleet.TIME) -> DataFrame:
-    """Add ``_bucket`` from a :func:`bucket_widths` table (one row per vessel, broadcast when small)."""
+def _coarse(df: DataFrame, widths: DataFrame, entity: str, time: str) -> DataFrame:
     joined = attach_small(df, widths, on=[entity], how="left")
     b = F.floor((F.unix_micros(F.col(time)) - F.col("_origin")) / F.col("_width"))
-    return joined.withColumn(BUCKET, F.coalesce(b, F.lit(0)).cast("long")).drop("_origin", "_width")
+    return joined.withColumn("_coarse", F.coalesce(b, F.lit(0)).cast("long")).drop("_origin", "_width")
+
+
+def plan_buckets(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.TIME,
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> BucketPlan:
+    """Widths per vessel and quantile cut points for buckets holding over twice the target.
+
+    Both come from the key columns alone: a count per (vessel, bucket) with
+    map-side partial aggregation, then approximate quantiles of time over the
+    rows of hot buckets only.
+    """
+    keys = keys.select(entity, time).where(F.col(time).isNotNull())
+    widths = bucket_widths(keys, entity, time, rows_per_bucket)
+    coarse = _coarse(keys, widths, entity, time)
+    counts = coarse.groupBy(entity, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > F.lit(2 * rows_per_bucket)).select(entity, "_coarse")
+    hot_rows = attach_small(coarse, hot, on=[entity, "_coarse"], how="inner")
+    probabilities = [i / SPLITS for i in range(1, SPLITS)]
+    splits = hot_rows.groupBy(entity, "_coarse").agg(
+        F.percentile_approx(F.unix_micros(F.col(time)), probabilities, 10_000).alias("_cuts"))
+    return BucketPlan(widths, splits)
+
+
+def assign_buckets(df: DataFrame, plan, entity: str = fleet.ENTITY, time: str = fleet.TIME) -> DataFrame:
+    """Add ``_bucket`` from a :class:`BucketPlan` (or a bare widths table, without splitting)."""
+    if isinstance(plan, DataFrame):
+        plan = BucketPlan(plan, None)
+    out = _coarse(df, plan.widths, entity, time)
+    sub = F.lit(0)
+    if plan.splits is not None:
+        out = attach_small(out, plan.splits, on=[entity, "_coarse"], how="left")
+        t = F.unix_micros(F.col(time))
+        sub = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= t)), F.lit(0))
+        sub = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(sub)
+    bucket = F.col("_coarse") * F.lit(SPLITS) + sub
+    out = out.withColumn(BUCKET, bucket.cast("long")).drop("_coarse")
+    return out.drop("_cuts") if "_cuts" in out.columns else out

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson import fleet
 from keelson.functions.columns import clamp, is_present, nan_to_null, zero_if_missing
-from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, bucket_widths
+from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, plan_buckets
 
 
 def zero_fill(df: DataFrame, columns=None) -> DataFrame:
@@ -34,7 +34,7 @@ def ranges_dict(ranges_df: DataFrame) -> dict:
 
 
 def gap_fill(df: DataFrame, columns, entity: str = fleet.ENTITY, time: str = fleet.TIME,
-             widths: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
+             buckets=None, rows_per_bucket: int = ROWS_PER_BUCKET,
              keep_bucket: bool = False) -> DataFrame:
     """Fill missing readings per vessel in time order.
 
@@ -48,14 +48,15 @@ def gap_fill(df: DataFrame, columns, entity: str = fleet.ENTITY, time: str = fle
     present value is carried across the small per-bucket summary table and
     joined back on (vessel, bucket).  An existing ``_bucket`` column is reused
     and input already hashed by (vessel, bucket) is not shuffled again;
-    otherwise ``widths`` (or widths computed from ``df``'s keys) assign buckets.
+    otherwise ``buckets`` (a bucket plan, by default one made from ``df``'s
+    keys) assigns them.
     """
     columns = list(columns)
     bucket = BUCKET
     if bucket not in df.columns:
-        if widths is None:
-            widths = bucket_widths(df.select(entity, time), entity, time, rows_per_bucket)
-        df = assign_buckets(df, widths, entity, time).repartition(entity, bucket)
+        if buckets is None:
+            buckets = plan_buckets(df.select(entity, time), entity, time, rows_per_bucket)
+        df = assign_buckets(df, buckets, entity, time).repartition(entity, bucket)
     df = df.withColumns({c: nan_to_null(c) for c in columns})
 
     # Per bucket: the last present value and the first present value of each channel.

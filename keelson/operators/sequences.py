@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson import fleet
-from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, bucket_widths
+from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, plan_buckets
 from keelson.operators.joins import attach_small
 from keelson.sources.workspace import materialize
 
@@ -31,7 +31,7 @@ def with_positions(df: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.
     (entity, time).
     """
     if BUCKET not in df.columns:
-        df = assign_buckets(df, bucket_widths(df.select(entity, time), entity, time, rows_per_bucket),
+        df = assign_buckets(df, plan_buckets(df.select(entity, time), entity, time, rows_per_bucket),
                             entity, time)
     counts = df.groupBy(entity, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     order = Window.partitionBy(entity).orderBy(BUCKET)

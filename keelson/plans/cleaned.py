@@ -18,7 +18,7 @@ from keelson.operators.clean import clip, gap_fill, zero_fill
 from keelson.operators.regression import PREDICTION, fit_speed_model
 from keelson.operators.evaluate import rmse
 from keelson.operators.scale import channel_stats, standardize
-from keelson.plans.cleaning import engine_bucket_widths, engine_ranges
+from keelson.plans.cleaning import engine_bucket_plan, engine_ranges
 from keelson.plans.modelling import model_path
 from keelson.plans.tables import KEY, aligned_table
 from keelson.sources.workspace import materialize
@@ -32,7 +32,7 @@ def cleaned_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = aligned_table(spark, data_dir)
     channels = [c for c in rows.columns if c not in KEY]
     clipped = clip(rows, engine_ranges(spark, data_dir, channels))
-    filled = gap_fill(clipped, channels, widths=engine_bucket_widths(spark, data_dir))
+    filled = gap_fill(clipped, channels, buckets=engine_bucket_plan(spark, data_dir))
     return collapse_banks(filled, skip_missing=True)
 
 

@@ -12,7 +12,7 @@ from keelson.operators.banks import collapse_banks, select_sensor_bank
 from keelson.operators.clean import clip, gap_fill, ranges_dict, zero_fill
 from keelson.operators.scale import minmax_scale
 from keelson.operators.align import within_period
-from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, bucket_widths
+from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, plan_buckets
 from keelson.operators.dedup import drop_null_keys
 from keelson.plans.tables import KEY, clean_feed
 from keelson.sources.feeds import channel_ranges, engine_feed
@@ -69,22 +69,22 @@ def select_sensor_bank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_sensor_bank(engine_feed(spark, data_dir), "cylExhGasOutTempN")
 
 
-def engine_bucket_widths(spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Per-vessel bucket widths from the engine feed's in-period key columns alone."""
+def engine_bucket_plan(spark: SparkSession, data_dir: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+    """Time buckets for the engine feed, planned from its in-period key columns alone."""
     keys = within_period(drop_null_keys(engine_feed(spark, data_dir).select(*KEY), KEY))
-    return bucket_widths(keys, rows_per_bucket=rows_per_bucket)
+    return plan_buckets(keys, rows_per_bucket=rows_per_bucket)
 
 
 def filled_engine(spark: SparkSession, data_dir: str, columns=None,
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Deduplicated in-period engine rows with gaps filled per vessel in time order.
 
-    Bucket widths come from a key-only pass; the survivors are hashed by
+    Buckets are planned from a key-only pass; the survivors are hashed by
     (vessel, bucket), which the gap fill's windows and joins then reuse.
     """
     columns = fleet.ENGINE_CHANNELS if columns is None else list(columns)
-    widths = engine_bucket_widths(spark, data_dir, rows_per_bucket)
-    base = assign_buckets(clean_feed(engine_feed(spark, data_dir)), widths)
+    buckets = engine_bucket_plan(spark, data_dir, rows_per_bucket)
+    base = assign_buckets(clean_feed(engine_feed(spark, data_dir)), buckets)
     return gap_fill(base.repartition(fleet.ENTITY, BUCKET), columns, keep_bucket=True)
 
 

@@ -37,7 +37,7 @@ def brute_fill(rows):
         by.setdefault(v, []).append((t, x))
     out = {}
     for v, items in by.items():
-        items.sort()
+        items.sort(key=lambda p: p[0])
         present = [x for _, x in items if x is not None and not math.isnan(x)]
         first = present[0] if present else None
         last = None
@@ -95,3 +95,20 @@ def test_sequences_match_bruteforce(spark):
                 want = [(c - m) / s for c in w]
                 assert all(abs(a - b) < 1e-9 for a, b in zip(x, want[:-1]))
                 assert abs(y - want[-1]) < 1e-9
+
+
+def test_hot_bucket_is_split_and_fill_still_exact(spark):
+    """A burst far denser than the vessel's average is cut into sub-buckets; results do not change."""
+    from keelson.operators.buckets import BUCKET, assign_buckets, plan_buckets
+    rng = random.Random(3)
+    rows = [(1, T0 + timedelta(hours=h), float(h)) for h in range(0, 2000, 50)]
+    burst = T0 + timedelta(hours=500)
+    rows += [(1, burst + timedelta(seconds=i + 1), None if rng.random() < 0.5 else float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "vessel_code long, datetime timestamp, a double")
+    plan = plan_buckets(df, rows_per_bucket=20)
+    sizes = [r["count"] for r in assign_buckets(df, plan).groupBy(BUCKET).count().collect()]
+    assert max(sizes) < 100
+    got = {(r.vessel_code, r.datetime.replace(tzinfo=timezone.utc) if r.datetime.tzinfo is None else r.datetime): r.a
+           for r in gap_fill(df, ["a"], rows_per_bucket=20).collect()}
+    want = brute_fill(rows)
+    assert got == want
