@@ -27,7 +27,7 @@ SPLITS = 64
 
 @dataclass
 class BucketPlan:
-    widths: DataFrame   # vessel, _origin, _width: one row per vessel
+    widths: DataFrame   # vessel, _origin, _width, _rows: one row per vessel
     splits: DataFrame   # vessel, _coarse, _cuts: one row per hot bucket
 
 
@@ -43,13 +43,14 @@ def bucket_widths(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet
         F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
     n_buckets = F.ceil(F.col("_n") / F.lit(rows_per_bucket))
     width = F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_buckets))
-    return stats.select(entity, F.col("_t0").alias("_origin"), width.cast("long").alias("_width"))
+    return stats.select(entity, F.col("_t0").alias("_origin"), width.cast("long").alias("_width"),
+                        F.col("_n").alias("_rows"))
 
 
 def _coarse(df: DataFrame, widths: DataFrame, entity: str, time: str) -> DataFrame:
     joined = attach_small(df, widths, on=[entity], how="left")
     b = F.floor((F.unix_micros(F.col(time)) - F.col("_origin")) / F.col("_width"))
-    return joined.withColumn("_coarse", F.coalesce(b, F.lit(0)).cast("long")).drop("_origin", "_width")
+    return joined.withColumn("_coarse", F.coalesce(b, F.lit(0)).cast("long")).drop("_origin", "_width", "_rows")
 
 
 def plan_buckets(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.TIME,
@@ -58,10 +59,15 @@ def plan_buckets(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.
 
     Both come from the key columns alone: a count per (vessel, bucket) with
     map-side partial aggregation, then approximate quantiles of time over the
-    rows of hot buckets only.
+    rows of hot buckets only.  When no vessel has more than twice the target
+    in total, no bucket can be hot and that pass is skipped.
     """
     keys = keys.select(entity, time).where(F.col(time).isNotNull())
     widths = bucket_widths(keys, entity, time, rows_per_bucket)
+    widths = widths.persist()
+    busiest = widths.agg(F.max("_rows")).first()[0]
+    if busiest is None or busiest <= 2 * rows_per_bucket:
+        return BucketPlan(widths, None)
     coarse = _coarse(keys, widths, entity, time)
     counts = coarse.groupBy(entity, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > F.lit(2 * rows_per_bucket)).select(entity, "_coarse")
