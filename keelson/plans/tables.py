@@ -17,12 +17,15 @@ from keelson.operators.align import (
     drop_shared_channels,
     for_vessels,
     prune_channels,
+    underway,
     union_fleet,
     within_period,
 )
 from keelson.operators.clean import zero_fill
 from keelson.operators.dedup import drop_null_keys, keep_least
 from keelson.sources.feeds import engine_feed, voyage_feed
+from keelson.sources.fleet_tables import read_per_vessel, write_per_vessel
+from keelson.sources.workspace import scratch_path
 
 KEY = list(fleet.KEY)
 
@@ -131,7 +134,6 @@ def aligned_fleet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underway_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows where the vessel is under way (speed over ground above 10 knots)."""
-    from keelson.operators.align import underway
     return with_channel_map(underway(training_rows(spark, data_dir)), KEY)
 
 
@@ -142,8 +144,6 @@ def union_fleet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     vessels deliver their files in), and the per-vessel tables are stacked by name
     in one multi-path read.
     """
-    from keelson.sources.fleet_tables import read_per_vessel, write_per_vessel
-    from keelson.sources.workspace import scratch_path
     root = scratch_path(spark, "per-vessel-engine")
     engine = engine_feed(spark, data_dir)
     paths = write_per_vessel(engine.where(engine[fleet.ENTITY].isNotNull()), root)
