@@ -29,6 +29,7 @@ SPLITS = 64
 class BucketPlan:
     widths: DataFrame   # vessel, _origin, _width, _rows: one row per vessel
     splits: DataFrame   # vessel, _coarse, _cuts: one row per hot bucket
+    single: bool = False  # every vessel fits in one bucket
 
 
 def bucket_widths(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.TIME,
@@ -67,7 +68,7 @@ def plan_buckets(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.
     widths = widths.persist()
     busiest = widths.agg(F.max("_rows")).first()[0]
     if busiest is None or busiest <= 2 * rows_per_bucket:
-        return BucketPlan(widths, None)
+        return BucketPlan(widths, None, busiest is None or busiest <= rows_per_bucket)
     coarse = _coarse(keys, widths, entity, time)
     counts = coarse.groupBy(entity, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > F.lit(2 * rows_per_bucket)).select(entity, "_coarse")

@@ -85,7 +85,8 @@ def filled_engine(spark: SparkSession, data_dir: str, columns=None,
     columns = fleet.ENGINE_CHANNELS if columns is None else list(columns)
     buckets = engine_bucket_plan(spark, data_dir, rows_per_bucket)
     base = assign_buckets(clean_feed(engine_feed(spark, data_dir)), buckets)
-    return gap_fill(base.repartition(fleet.ENTITY, BUCKET), columns, keep_bucket=True)
+    return gap_fill(base.repartition(fleet.ENTITY, BUCKET), columns, keep_bucket=True,
+                    single_bucket=buckets.single)
 
 
 def gap_fill_table(spark: SparkSession, data_dir: str) -> DataFrame:

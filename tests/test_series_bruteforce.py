@@ -112,3 +112,11 @@ def test_hot_bucket_is_split_and_fill_still_exact(spark):
            for r in gap_fill(df, ["a"], rows_per_bucket=20).collect()}
     want = brute_fill(rows)
     assert got == want
+
+
+def test_single_bucket_path_matches_bruteforce(spark):
+    rows = series(2, vessels=2, n=60)
+    df = spark.createDataFrame(rows, "vessel_code long, datetime timestamp, a double")
+    got = {(r.vessel_code, r.datetime.replace(tzinfo=timezone.utc) if r.datetime.tzinfo is None else r.datetime): r.a
+           for r in gap_fill(df, ["a"], rows_per_bucket=10_000).collect()}
+    assert got == brute_fill(rows)
