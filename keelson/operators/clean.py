@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson import fleet
-from keelson.functions.columns import clamp, is_present, nan_to_null, zero_if_missing
+from keelson.functions.columns import clamp, nan_to_null, zero_if_missing
 from keelson.operators.buckets import BUCKET, ROWS_PER_BUCKET, assign_buckets, plan_buckets
 
 
@@ -90,12 +90,3 @@ def gap_fill(df: DataFrame, columns, entity: str = fleet.ENTITY, time: str = fle
     filled = {c: F.coalesce(F.col(f"_ffill_{c}"), F.col(f"_carry_{c}"), F.col(f"_lead_{c}")) for c in columns}
     others = [c for c in df.columns if keep_bucket or c != bucket]
     return out.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in others])
-
-
-def present_count(columns):
-    """Number of present readings among ``columns`` in one row."""
-    total = None
-    for c in columns:
-        x = is_present(c).cast("int")
-        total = x if total is None else total + x
-    return total

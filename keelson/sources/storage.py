@@ -21,11 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s, jvm = _fs(spark, src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
@@ -41,10 +36,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def list_dirs(spark: SparkSession, path: str):
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
