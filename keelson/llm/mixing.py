@@ -82,16 +82,19 @@ def choose_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, rest: in
     return taken
 
 
-def mix(docs: DataFrame, targets: DataFrame | None = None, most: int = MOST_REPEATS, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, targets: DataFrame | None = None, most: int = MOST_REPEATS, seed: int = 17, whole_rows: bool = False) -> DataFrame:
     """(doc_id, size, source_size, target, taken) of every row: the words of it that the mix takes, repeats counted.
 
+    With ``whole_rows``, a struct ``row`` of all the row's columns comes first.
+
     ``targets`` holds (source, source_size, target); by default the weights of this module apply.
     A null source is a source of its own; rows without words are never taken.  Equal
     rows are told apart only by their number, so reruns give the same result.
     """
-    rows = docs.select("doc_id", "source", words_in(F.col("text")).alias("size")).withColumn(
+    carried = ["row"] if whole_rows else []
+    rows = docs.select(*[F.struct("*").alias(c) for c in carried], "doc_id", "source", words_in(F.col("text")).alias("size")).withColumn(
         "drawer", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DRAWERS)).cast("int"))
-    drawers = rows.groupBy("source", "size", "drawer").agg(F.count("*").alias("n"))
+    drawers = rows.drop(*carried).groupBy("source", "size", "drawer").agg(F.count("*").alias("n"))
     if targets is None:
         targets = source_targets(drawers.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), most=most)
     lengths = drawers.groupBy("source", "size").agg(F.sum("n").alias("n"))
@@ -116,7 +119,7 @@ def mix(docs: DataFrame, targets: DataFrame | None = None, most: int = MOST_REPE
     drawn = Window.partitionBy("source", "size", "drawer").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
     return (rows.withColumn("place", F.row_number().over(drawn)).alias("r")
             .join(quotas.alias("q"), F.col("r.source").eqNullSafe(F.col("q.source")) & (F.col("r.size") == F.col("q.size")) & (F.col("r.drawer") == F.col("q.drawer")))
-            .select("doc_id", "r.size", "source_size", "target",
+            .select(*carried, "doc_id", "r.size", "source_size", "target",
                     (F.col("r.size") * (F.col("whole") + (F.col("place") <= F.col("quota")).cast("int"))).alias("taken")))
 
 

@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.graphs import connected
-from keelson.llm.texts import Fingerprints, mix, runs
+from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, runs
 from keelson.sources.workspace import materialize
 
 WORDS = 5
 PERCENT = 75
 FREQUENT = 16
 MOST_FREQUENT = 1_000_000
-BITMAP_BITS = 24
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -93,21 +92,6 @@ def first_of_each(digests: np.ndarray, seen: set[int]) -> np.ndarray:
     return new
 
 
-def deal(names: np.ndarray, bits: int, *others: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
-    """Sort tokens into 2^bits buckets by their top bits; each bucket gets the next 32 bits and what goes with them."""
-    order = np.argsort(names)
-    names = names[order]
-    cuts = np.searchsorted(names >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-    low = (names << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
-    others = [x[order] for x in others]
-    for b in np.flatnonzero(np.diff(cuts)):
-        yield int(b), [x[cuts[b]:cuts[b + 1]].tobytes() for x in (low, *others)]
-
-
-def bucket_bits(spark: SparkSession) -> int:
-    return max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
-
-
 def name_of(token: np.ndarray, bits: int) -> np.ndarray:
     return token >> np.uint64(32 - bits)
 
@@ -186,19 +170,15 @@ def sets_of(docs: DataFrame, digests: DataFrame) -> DataFrame:
 
     A bitmap of fixed size says which sets to send; when it fills up, more are sent than needed.
     """
-    bit = F.shiftrightunsigned("digest", 64 - BITMAP_BITS)
-    words = digests.select((bit / 64).cast("int").alias("word"), F.expr(f"shiftleft(1L, int(shiftrightunsigned(digest, {64 - BITMAP_BITS}) % 64))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[words.word.to_numpy(int)] = words.bits.to_numpy(np.int64)
+    bitmap = bitmap_of(digests, "digest")
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value.view(np.uint64)
+        bitmap = shared.value
         for batch in batches:
             seen: set[int] = set()
             for _, s in all_sets(batch.column(0)):
-                place = s.digest.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-                wanted = (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & (s.size > 0)
+                wanted = in_bitmap(bitmap, s.digest) & (s.size > 0)
                 wanted &= first_of_each(s.digest, seen)
                 yield pa.RecordBatch.from_arrays([pa.array(s.digest[wanted]), pa.array([s.token[s.bounds[k]:s.bounds[k + 1]].tobytes() for k in np.flatnonzero(wanted)], pa.binary())], names=["digest", "tokens"])
 

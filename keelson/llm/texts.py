@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUN_BYTES = 1 << 21
+BITMAP_BITS = 24
 BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -98,3 +99,36 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     tails = heads[heads > 0] - 1
     closes[tails] = here[tails]
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def deal(names: np.ndarray, bits: int, *others: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """Sort tokens into 2^bits buckets by their top bits; each bucket gets the next 32 bits and what goes with them."""
+    order = np.argsort(names)
+    names = names[order]
+    cuts = np.searchsorted(names >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    low = (names << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+    others = [x[order] for x in others]
+    for b in np.flatnonzero(np.diff(cuts)):
+        yield int(b), [x[cuts[b]:cuts[b + 1]].tobytes() for x in (low, *others)]
+
+
+def bucket_bits(spark: SparkSession) -> int:
+    return max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
+
+
+def bitmap_of(rows: DataFrame, key: str) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for every value of the long column ``key``.
+
+    It tells which rows may be needed later; others pass too when it fills up.
+    """
+    bit = F.shiftrightunsigned(key, 64 - BITMAP_BITS)
+    words = (rows.select((bit / 64).cast("int").alias("word"), F.expr(f"shiftleft(1L, int(shiftrightunsigned({key}, {64 - BITMAP_BITS}) % 64))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap[words.word.to_numpy(int)] = words.bits.to_numpy(np.int64)
+    return bitmap.view(np.uint64)
+
+
+def in_bitmap(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
