@@ -7,6 +7,9 @@ quarter of each.  Documents become candidates only if that holds under several
 orders: one that puts the corpus's frequent shingles last and long ones first,
 whose prefixes are matched by a shuffle, and hash orders, whose prefixes are
 matched when the two sets meet.  What passes all of them is verified exactly.
+The first order's prefixes are an eighth of a set longer than needed for one
+common token, so linked sets share that many more, and documents that merely
+quote the same passage are told apart before their sets are ever sent.
 
 Documents with equal sets are one class throughout, and within a group of
 documents that share a shingle, only those not yet known to be connected are
@@ -20,11 +23,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.graphs import connected
-from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, runs
+from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, packed, portions, runs
 from keelson.sources.workspace import materialize
 
 WORDS = 5
@@ -63,7 +66,9 @@ class Sets:
         for k in range(WORDS):
             token = np.where(k < size[at], mix(token * np.uint64(0x9E3779B97F4A7C15) + words[np.minimum(at + k, len(words) - 1)]), token) if len(at) else token
         length = ends[last[at] - 1] - starts[at] if len(at) else at
-        order = np.lexsort((token, row[at]))
+        order = np.argsort(token)
+        small = row[at].astype(np.uint16) if rows < 1 << 16 else row[at]  # 16-bit keys are sorted in linear time
+        order = order[np.argsort(small[order], kind="stable")]
         row, token, length = row[at][order], token[order], length[order]
         fresh = np.ones(len(row), bool)
         fresh[1:] = (row[1:] != row[:-1]) | (token[1:] != token[:-1])
@@ -96,6 +101,15 @@ def name_of(token: np.ndarray, bits: int) -> np.ndarray:
     return token >> np.uint64(32 - bits)
 
 
+def common_tokens(size):
+    """How many tokens of its prefix a set of this size shares with any set that it is linked with (the lesser of the two counts)."""
+    return size // 8 + 1
+
+
+def common_tokens_of(size: Column) -> Column:
+    return F.floor(size / 8) + 1
+
+
 def frequent_shingles(docs: DataFrame, least: int = FREQUENT, most: int = MOST_FREQUENT) -> np.ndarray:
     """Names of the shingles in at least ``least`` different sets, at most the ``most`` most frequent, rarest first.
 
@@ -106,10 +120,9 @@ def frequent_shingles(docs: DataFrame, least: int = FREQUENT, most: int = MOST_F
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
-            tokens = [s.token[s.of_rows(first_of_each(s.digest, seen))] for _, s in all_sets(batch.column(0))]
-            names, times = np.unique(np.concatenate(tokens) >> np.uint64(32 - bits) << np.uint64(32 - bits), return_counts=True) if tokens else (np.zeros(0, np.uint64), np.zeros(0, int))
-            dealt = list(deal(names, bits, times.astype(np.uint32)))
-            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in dealt], pa.int32()), pa.array([x[0] for _, x in dealt], pa.binary()), pa.array([x[1] for _, x in dealt], pa.binary())], names=["bucket", "names", "times"])
+            for (tokens,) in portions((s.token[s.of_rows(first_of_each(s.digest, seen))],) for _, s in all_sets(batch.column(0))):
+                names, times = np.unique(tokens >> np.uint64(32 - bits) << np.uint64(32 - bits), return_counts=True)
+                yield packed(deal(names, bits, times.astype(np.uint32)), ["bucket", "names", "times"])
 
     def add(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names = np.frombuffer(b"".join(group.names), np.uint32)
@@ -134,22 +147,22 @@ def shared_prefix_tokens(docs: DataFrame, frequent: np.ndarray, percent: int = P
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
+
+        def first_tokens(s: Sets, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            name = name_of(s.token, bits)
+            place = np.minimum(np.searchsorted(known, name), max(0, len(known) - 1))
+            late = np.where(known[place] == name, rank[place] + 1, 0) if len(known) else np.zeros(len(name), np.int32)
+            by = np.lexsort((name, -s.length, late, s.row))
+            depth = np.arange(len(by)) - s.bounds[s.row[by]]
+            # Linked sets share at least percent of either, so common_tokens(size) of these.
+            early = depth < (s.size - -(-s.size * percent // 100) + common_tokens(s.size))[s.row[by]]
+            kept = by[early & s.of_rows(marked)[by]]
+            return s.token[kept], s.digest[s.row[kept]]
+
         for batch in batches:
             seen: set[int] = set()
-            tokens, digests = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for _, s in all_sets(batch.column(0)):
-                name = name_of(s.token, bits)
-                place = np.minimum(np.searchsorted(known, name), max(0, len(known) - 1))
-                late = np.where(known[place] == name, rank[place] + 1, 0) if len(known) else np.zeros(len(name), np.int32)
-                by = np.lexsort((name, -s.length, late, s.row))
-                depth = np.arange(len(by)) - s.bounds[s.row[by]]
-                # Linked sets share at least percent of either, so one of the first size - that + 1 tokens.
-                early = depth < (s.size - -(-s.size * percent // 100) + 1)[s.row[by]]
-                kept = by[early & s.of_rows(first_of_each(s.digest, seen))[by]]
-                tokens.append(s.token[kept])
-                digests.append(s.digest[s.row[kept]])
-            dealt = list(deal(np.concatenate(tokens), bits, np.concatenate(digests)))
-            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in dealt], pa.int32()), pa.array([x[0] for _, x in dealt], pa.binary()), pa.array([x[1] for _, x in dealt], pa.binary())], names=["bucket", "names", "digests"])
+            for tokens, digests in portions(first_tokens(s, first_of_each(s.digest, seen)) for _, s in all_sets(batch.column(0))):
+                yield packed(deal(tokens, bits, digests), ["bucket", "names", "digests"])
 
     def match(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names = np.frombuffer(b"".join(group.names), np.uint32)
@@ -218,22 +231,27 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataF
     return pairs.join(own, "a").join(other, "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
 
 
-def similar_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(node, root): classes of equal sets, by digest, that links connect with others."""
+def similar_classes(docs: DataFrame, sizes: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(node, root): classes of equal sets, by digest, that links connect with others; ``sizes`` has (digest, size)."""
     tokens = materialize(shared_prefix_tokens(docs, frequent_shingles(docs), percent), "prefix-tokens")
+    # A partner may be smaller than the set itself, down to percent of it.
+    enough = tokens.groupBy("digest").count().join(sizes, "digest").where(F.col("count") >= common_tokens_of(F.ceil(F.col("size") * percent / 100)))
+    tokens = materialize(tokens.join(enough.select("digest", "size"), "digest"), "candidate-tokens")
     sets = materialize(sets_of(docs, tokens.select("digest").distinct()), "sets")
     # First, every class is compared with one other class only: the least with which it shares a token.
     least = tokens.groupBy("name").agg(F.min("digest").alias("b"))
     pairs = tokens.join(least, "name").where("digest <> b").groupBy(F.col("digest").alias("a")).agg(F.min("b").alias("b"))
     links = materialize(verified(pairs, sets, percent), "links")
     known = connected(links)
-    # Then with all others that share a token and are not connected with it by now.
-    placed = tokens.join(known.withColumnRenamed("node", "digest"), "digest", "left").select("name", "digest", F.coalesce("root", "digest").alias("root"))
+    # Then with all others that share enough tokens and are not connected with it by now.
+    placed = tokens.join(known.withColumnRenamed("node", "digest"), "digest", "left").select("name", "digest", "size", F.coalesce("root", "digest").alias("root"))
     open_names = placed.groupBy("name").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("name")
     placed = materialize(placed.join(open_names, "name"), "open-tokens")
-    one, two = placed.toDF("name", "a", "root_a"), placed.toDF("name", "b", "root_b")
-    rest = one.join(two, "name").where("a < b and root_a <> root_b").select("a", "b").distinct()
-    return connected(links.unionByName(verified(rest, sets, percent)))
+    one, two = placed.toDF("name", "a", "size_a", "root_a"), placed.toDF("name", "b", "size_b", "root_b")
+    lesser, greater = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    rest = (one.join(two, "name").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & (lesser * 100 >= greater * percent))
+            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(lesser).alias("lesser")).where(F.col("shared") >= common_tokens_of(F.col("lesser"))))
+    return connected(links.unionByName(verified(rest.select("a", "b"), sets, percent)))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -252,7 +270,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = materialize(docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, digest long"), "set-sizes")
-    roots = similar_classes(docs, percent)
+    sizes = rows.groupBy("digest").agg(F.first("n_shingles").alias("size"))
+    roots = similar_classes(docs, sizes, percent)
     placed = rows.where("n_shingles > 0").join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("doc_id", "n_shingles", F.coalesce("root", "digest").alias("root"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "root").select("doc_id", "n_shingles", "component_id").unionByName(

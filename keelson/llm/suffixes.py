@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, runs
+from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, packed, portions, runs
 from keelson.sources.workspace import materialize
 
 LENGTH = 200
@@ -35,6 +35,7 @@ COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 DEPTH = LENGTH - PERIOD + 1
 ANCHOR = 16
 NAME_BITS = 27
+SENT_BYTES = 16 << 20
 
 
 class Texts:
@@ -58,7 +59,8 @@ class Texts:
     def strings(self, rows: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, end, least name) of strings that hold all suffixes whose first 200 bytes may occur elsewhere."""
         place, name = self.places(rows)
-        place = place[repeated[name >> np.uint64(64 - NAME_BITS)]]
+        bit = (name >> np.uint64(64 - NAME_BITS)).astype(np.int64)
+        place = place[(repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)]
         if not len(place):
             return place, place, name[:0]
         # A suffix remains if one of the marked places lies in its first 133 bytes.
@@ -107,11 +109,10 @@ def repeated_samples(docs: DataFrame) -> np.ndarray:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = [np.zeros(0, np.uint64)]
-            for texts, marks, copies in text_runs(batch.column(0)):
-                names += [texts.places(marks)[1], texts.places(copies > 1)[1]]  # twice if the text itself is
-            dealt = list(deal(np.concatenate(names), bits))
-            yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in dealt], pa.int32()), pa.array([x[0] for _, x in dealt], pa.binary())], names=["bucket", "names"])
+            # A text that comes twice sends its names twice.
+            found = ((texts.places(rows)[1],) for texts, marks, copies in text_runs(batch.column(0)) for rows in (marks, copies > 1))
+            for (names,) in portions(found):
+                yield packed(deal(names, bits), ["bucket", "names"])
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names = np.sort(np.frombuffer(b"".join(group.names), np.uint32))
@@ -134,13 +135,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def remaining(column: pa.Array) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         for texts, marks, copies in text_runs(column):
-            start, end, least = texts.strings(marks, np.unpackbits(shared.value).view(bool))
+            start, end, least = texts.strings(marks, shared.value)
             row = np.searchsorted(texts.offsets, start, "right") - 1
             yield texts, start, end, mix(least), row, copies[row]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sent: dict[int, list] = {}
+            size = 0
             for texts, start, end, least, row, copies in remaining(batch.column(0)):
                 data = texts.data.tobytes()
                 for d, a, b, m, c in zip(texts.prints.of(start, end).view(np.int64).tolist(), start.tolist(), end.tolist(), (least >> np.uint64(64 - bits)).tolist(), copies.tolist()):
@@ -148,13 +150,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                         sent[d][2] += c
                     else:
                         sent[d] = [m, data[a:b], c]
-            buckets: dict[int, list] = {}
-            for d, (m, string, c) in sent.items():
-                buckets.setdefault(m, []).append((d, string, c))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(buckets.keys(), pa.int32()), pa.array([np.array([x[0] for x in v], np.int64).tobytes() for v in buckets.values()], pa.binary()),
-                 pa.array([np.array([(len(x[1]), x[2]) for x in v], np.int64).tobytes() for v in buckets.values()], pa.binary()),
-                 pa.array([b"".join(x[1] for x in v) for v in buckets.values()], pa.binary())], names=["bucket", "strings", "sizes", "data"])
+                        size += b - a
+                if size > SENT_BYTES:
+                    yield by_bucket(sent)
+                    sent, size = {}, 0
+            yield by_bucket(sent)
+
+    def by_bucket(sent: dict[int, list]) -> pa.RecordBatch:
+        buckets: dict[int, list] = {}
+        for d, (m, string, c) in sent.items():
+            buckets.setdefault(m, []).append((d, string, c))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(buckets.keys(), pa.int32()), pa.array([np.array([x[0] for x in v], np.int64).tobytes() for v in buckets.values()], pa.binary()),
+             pa.array([np.array([(len(x[1]), x[2]) for x in v], np.int64).tobytes() for v in buckets.values()], pa.binary()),
+             pa.array([b"".join(x[1] for x in v) for v in buckets.values()], pa.binary())], names=["bucket", "strings", "sizes", "data"])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         strings = np.frombuffer(b"".join(group.strings), np.int64)

@@ -1,7 +1,7 @@
 """Byte-level views of text columns, shared by the corpus operators.
 
 The operators work on the UTF-8 bytes of many texts at once.  ``runs`` cuts an
-Arrow string column into runs of rows of a few megabytes, and ``Fingerprints``
+Arrow string column into runs of rows of half a megabyte, and ``Fingerprints``
 gives every substring of such a run a 64-bit fingerprint from one prefix sum.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 19
 BITMAP_BITS = 24
 BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -112,6 +112,26 @@ def deal(names: np.ndarray, bits: int, *others: np.ndarray) -> Iterator[tuple[in
         yield int(b), [x[cuts[b]:cuts[b + 1]].tobytes() for x in (low, *others)]
 
 
+def portions(parts: Iterator[tuple[np.ndarray, ...]], size: int = 1 << 20) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join arrays that come in small parts into portions of at least ``size`` elements, but for the last."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(p[0]) for p in held) >= size:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held = []
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def packed(dealt: Iterator[tuple[int, list[bytes]]], names: list[str]) -> pa.RecordBatch:
+    buckets, parts = [], []
+    for bucket, part in dealt:
+        buckets.append(bucket)
+        parts.append(part)
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), *(pa.array([p[k] for p in parts], pa.binary()) for k in range(len(names) - 1))], names=names)
+
+
 def bucket_bits(spark: SparkSession) -> int:
     return max(6, int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length())
 
