@@ -34,6 +34,7 @@ WORDS = 5
 PERCENT = 75
 FREQUENT = 16
 MOST_FREQUENT = 1_000_000
+ROUNDS = 1
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -139,7 +140,10 @@ def frequent_shingles(docs: DataFrame, least: int = FREQUENT, most: int = MOST_F
 
 
 def shared_prefix_tokens(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(name, digest): prefix tokens under the first order that at least two different sets have in their prefixes."""
+    """(name, digest, early): prefix tokens under the first order that at least two different sets have in their prefixes.
+
+    Linked sets have at least one token in common that is ``early`` in both.
+    """
     spark = docs.sparkSession
     bits = bucket_bits(spark)
     order = np.argsort(frequent)
@@ -148,34 +152,35 @@ def shared_prefix_tokens(docs: DataFrame, frequent: np.ndarray, percent: int = P
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
 
-        def first_tokens(s: Sets, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def first_tokens(s: Sets, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             name = name_of(s.token, bits)
             place = np.minimum(np.searchsorted(known, name), max(0, len(known) - 1))
             late = np.where(known[place] == name, rank[place] + 1, 0) if len(known) else np.zeros(len(name), np.int32)
             by = np.lexsort((name, -s.length, late, s.row))
             depth = np.arange(len(by)) - s.bounds[s.row[by]]
-            # Linked sets share at least percent of either, so common_tokens(size) of these.
-            early = depth < (s.size - -(-s.size * percent // 100) + common_tokens(s.size))[s.row[by]]
-            kept = by[early & s.of_rows(marked)[by]]
-            return s.token[kept], s.digest[s.row[kept]]
+            # Linked sets share at least percent of either, so common_tokens(size) of these, one of them early.
+            spare = (s.size - -(-s.size * percent // 100))[s.row[by]]
+            kept = (depth < spare + common_tokens(s.size)[s.row[by]]) & s.of_rows(marked)[by]
+            return s.token[by[kept]], s.digest[s.row[by[kept]]], depth[kept] <= spare[kept]
 
         for batch in batches:
             seen: set[int] = set()
-            for tokens, digests in portions(first_tokens(s, first_of_each(s.digest, seen)) for _, s in all_sets(batch.column(0))):
-                yield packed(deal(tokens, bits, digests), ["bucket", "names", "digests"])
+            for tokens, digests, early in portions(first_tokens(s, first_of_each(s.digest, seen)) for _, s in all_sets(batch.column(0))):
+                yield packed(deal(tokens, bits, digests, early), ["bucket", "names", "digests", "early"])
 
     def match(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names = np.frombuffer(b"".join(group.names), np.uint32)
         digests = np.frombuffer(b"".join(group.digests), np.int64)
+        early = np.frombuffer(b"".join(group.early), bool)
         order = np.lexsort((digests, names))
-        names, digests = names[order], digests[order]
+        names, digests, early = names[order], digests[order], early[order]
         fresh = np.append(True, (names[1:] != names[:-1]) | (digests[1:] != digests[:-1]))
-        names, digests = names[fresh], digests[fresh]
+        names, digests, early = names[fresh], digests[fresh], early[fresh]
         same = names[1:] == names[:-1]
         several = np.append(False, same) | np.append(same, False)
-        return pd.DataFrame({"name": (np.int64(key[0]) << 32) + names[several], "digest": digests[several]})
+        return pd.DataFrame({"name": (np.int64(key[0]) << 32) + names[several], "digest": digests[several], "early": early[several]})
 
-    return docs.select("text").mapInArrow(prefixes, "bucket int, names binary, digests binary").groupBy("bucket").applyInPandas(match, "name long, digest long")
+    return docs.select("text").mapInArrow(prefixes, "bucket int, names binary, digests binary, early binary").groupBy("bucket").applyInPandas(match, "name long, digest long, early boolean")
 
 
 def sets_of(docs: DataFrame, digests: DataFrame) -> DataFrame:
@@ -236,22 +241,34 @@ def similar_classes(docs: DataFrame, sizes: DataFrame, percent: int = PERCENT) -
     tokens = materialize(shared_prefix_tokens(docs, frequent_shingles(docs), percent), "prefix-tokens")
     # A partner may be smaller than the set itself, down to percent of it.
     enough = tokens.groupBy("digest").count().join(sizes, "digest").where(F.col("count") >= common_tokens_of(F.ceil(F.col("size") * percent / 100)))
-    tokens = materialize(tokens.join(enough.select("digest", "size"), "digest"), "candidate-tokens")
+    tokens = materialize(tokens.where("early").join(enough.select("digest", "size", (F.col("count") / F.col("size")).alias("central")), "digest").select("name", "digest", "size", "central"), "candidate-tokens")
     sets = materialize(sets_of(docs, tokens.select("digest").distinct()), "sets")
-    # First, every class is compared with one other class only: the least with which it shares a token.
-    least = tokens.groupBy("name").agg(F.min("digest").alias("b"))
-    pairs = tokens.join(least, "name").where("digest <> b").groupBy(F.col("digest").alias("a")).agg(F.min("b").alias("b"))
-    links = materialize(verified(pairs, sets, percent), "links")
-    known = connected(links)
-    # Then with all others that share enough tokens and are not connected with it by now.
-    placed = tokens.join(known.withColumnRenamed("node", "digest"), "digest", "left").select("name", "digest", "size", F.coalesce("root", "digest").alias("root"))
-    open_names = placed.groupBy("name").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("name")
-    placed = materialize(placed.join(open_names, "name"), "open-tokens")
+    # First, in a few rounds, every class is compared with one class only that it is not connected with yet.
+    # Edited copies may differ from each other by more than from their original, which is the one whose
+    # tokens are shared the most; so it goes first.
+    placed, links, roots = tokens.withColumn("root", F.col("digest")), None, None
+    for turn in range(ROUNDS):
+        rank = F.struct((-F.col("central") if turn == 0 else F.xxhash64(F.lit(turn), "digest")).alias("place"), "digest", "root")
+        heads = placed.groupBy("name").agg(F.min(rank).alias("head"))
+        pairs = (placed.join(heads, "name").where("root <> head.root").groupBy(F.col("digest").alias("a")).agg(F.min("head").alias("head"))
+                 .select("a", F.col("head.digest").alias("b")))
+        found = verified(pairs, sets, percent)
+        links = materialize(found if links is None else links.unionByName(found), "links")
+        roots = connected(links)
+        placed = materialize(open_tokens(tokens, roots), "open-tokens")
+    # Then with all that share an early token and are still apart.
+    placed = placed.drop("central")
     one, two = placed.toDF("name", "a", "size_a", "root_a"), placed.toDF("name", "b", "size_b", "root_b")
-    lesser, greater = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    rest = (one.join(two, "name").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & (lesser * 100 >= greater * percent))
-            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(lesser).alias("lesser")).where(F.col("shared") >= common_tokens_of(F.col("lesser"))))
-    return connected(links.unionByName(verified(rest.select("a", "b"), sets, percent)))
+    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    rest = one.join(two, "name").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & near).select("a", "b").distinct()
+    return connected(links.unionByName(verified(rest, sets, percent)))
+
+
+def open_tokens(tokens: DataFrame, roots: DataFrame) -> DataFrame:
+    """(name, digest, size, central, root) of the tokens that classes of different components share."""
+    placed = tokens.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("name", "digest", "size", "central", F.coalesce("root", "digest").alias("root"))
+    several = placed.groupBy("name").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("name")
+    return placed.join(several, "name")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

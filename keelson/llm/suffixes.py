@@ -130,7 +130,7 @@ def repeated_samples(docs: DataFrame) -> np.ndarray:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(key, cuts): for each text, by key, the byte ranges that 200-byte strings found elsewhere cover."""
     spark = docs.sparkSession
-    bits = bucket_bits(spark)
+    bits = bucket_bits(spark) + 2  # strings take more room than names
     shared = spark.sparkContext.broadcast(repeated_samples(docs))
 
     def remaining(column: pa.Array) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
