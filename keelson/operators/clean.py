@@ -35,7 +35,7 @@ def ranges_dict(ranges_df: DataFrame) -> dict:
 
 def gap_fill(df: DataFrame, columns, entity: str = fleet.ENTITY, time: str = fleet.TIME,
              buckets=None, rows_per_bucket: int = ROWS_PER_BUCKET,
-             keep_bucket: bool = False, single_bucket: bool = False) -> DataFrame:
+             keep_bucket: bool = False) -> DataFrame:
     """Fill missing readings per vessel in time order.
 
     A missing value (null or NaN) takes the vessel's latest earlier present value;
@@ -49,25 +49,14 @@ def gap_fill(df: DataFrame, columns, entity: str = fleet.ENTITY, time: str = fle
     joined back on (vessel, bucket).  An existing ``_bucket`` column is reused
     and input already hashed by (vessel, bucket) is not shuffled again;
     otherwise ``buckets`` (a bucket plan, by default one made from ``df``'s
-    keys) assigns them.  When every vessel fits in one bucket
-    (``single_bucket``, or the plan says so) nothing needs carrying, and the
-    leading gap takes the first present value of the bucket directly.
+    keys) assigns them.
     """
     columns = list(columns)
     bucket = BUCKET
     if bucket not in df.columns:
         if buckets is None:
             buckets = plan_buckets(df.select(entity, time), entity, time, rows_per_bucket)
-        single_bucket = single_bucket or getattr(buckets, "single", False)
         df = assign_buckets(df, buckets, entity, time).repartition(entity, bucket)
-    if single_bucket:
-        inside = Window.partitionBy(entity, bucket).orderBy(time)
-        running = inside.rowsBetween(Window.unboundedPreceding, 0)
-        whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        keep = [c for c in df.columns if keep_bucket or c != bucket]
-        filled = {c: F.coalesce(F.last(nan_to_null(c), ignorenulls=True).over(running),
-                                F.first(nan_to_null(c), ignorenulls=True).over(whole)) for c in columns}
-        return df.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in keep])
     df = df.withColumns({c: nan_to_null(c) for c in columns})
 
     # Per bucket: the last present value and the first present value of each channel.

@@ -27,9 +27,11 @@ PREDICTION = "predictions"
 FEATURES = "features"
 
 # Tree settings: squared loss, 20 rounds, depth at most 5, learning rate 0.1,
-# every row and every feature in each round.
+# every row and every feature in each round.  A leaf holds at least a tenth of the
+# rows, so no split follows the habits of a few readings of the training vessels.
 GBT_PARAMS = dict(lossType="squared", maxIter=20, maxDepth=5, stepSize=0.1,
-                  subsamplingRate=1.0, featureSubsetStrategy="all", maxBins=32)
+                  subsamplingRate=1.0, featureSubsetStrategy="all", maxBins=32,
+                  minWeightFractionPerNode=0.1)
 
 
 def assembler(features) -> VectorAssembler:
@@ -52,6 +54,7 @@ class SpeedModel:
     label: str = fleet.LABEL
     fill_value: float = 0.0
     options: dict = field(default_factory=dict)
+    settings: dict = field(default_factory=dict)
 
     @property
     def trees(self):
@@ -71,7 +74,7 @@ class SpeedModel:
 
     def spec(self) -> dict:
         return {"features": list(self.features), "label": self.label,
-                "fill_value": self.fill_value, "options": self.options}
+                "fill_value": self.fill_value, "options": self.options, "settings": self.settings}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write pipeline and spec under ``path``, replacing an earlier model there."""
@@ -83,7 +86,7 @@ class SpeedModel:
     def load(cls, spark: SparkSession, path: str) -> "SpeedModel":
         pipeline = PipelineModel.load(f"{path}/pipeline")
         spec = json.loads(spark.read.text(f"{path}/spec").first()[0])
-        return cls(pipeline, spec["features"], spec["label"], spec["fill_value"], spec.get("options", {}))
+        return cls(pipeline, spec["features"], spec["label"], spec["fill_value"], spec.get("options", {}), spec.get("settings", {}))
 
     def feature_importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the total split gain of the trees."""
@@ -98,7 +101,7 @@ def fit_speed_model(df: DataFrame, features=None, label: str = fleet.LABEL, seed
     features = fleet.model_features() if features is None else list(features)
     settings = {**GBT_PARAMS, **params}
     gbt = GBTRegressor(featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION, seed=seed, **settings)
-    model = SpeedModel(None, features, label, 0.0, dict(options or {}))
+    model = SpeedModel(None, features, label, 0.0, dict(options or {}), {**settings, "seed": seed})
     rows = model.prepare(df.select(*[c for c in [*fleet.KEY, *features, label] if c in df.columns]))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:

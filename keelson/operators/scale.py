@@ -11,6 +11,11 @@ from keelson.operators.joins import attach_small
 from keelson.sources.workspace import materialize
 
 
+def _deviation(value, deviation):
+    """The deviation, exactly 0 for two or more equal values (merged partial sums can leave a trace of noise)."""
+    return F.when((F.min(value) == F.max(value)) & (F.count(value) > 1), F.lit(0.0)).otherwise(deviation(value))
+
+
 def channel_stats(df: DataFrame, columns, by=None) -> DataFrame:
     """Mean (named ``c``) and sample deviation (``c_stddev``) of each column, NaN counted as null.
 
@@ -20,7 +25,7 @@ def channel_stats(df: DataFrame, columns, by=None) -> DataFrame:
     aggs = []
     for c in columns:
         v = nan_to_null(c)
-        aggs += [F.avg(v).alias(c), F.stddev_samp(v).alias(f"{c}_stddev")]
+        aggs += [F.avg(v).alias(c), _deviation(v, F.stddev_samp).alias(f"{c}_stddev")]
     if by is None:
         return df.agg(*aggs)
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), *aggs)
@@ -82,7 +87,7 @@ def pooled_zscore(df: DataFrame, members, entity: str = fleet.ENTITY, out: str =
     arr = F.array(*[nan_to_null(c) for c in members])
     df = materialize(df, "zscore-input")
     cells = df.select(entity, F.explode(arr).alias("_cell"))
-    stats = cells.groupBy(entity).agg(F.avg("_cell").alias("mean"), F.stddev_pop("_cell").alias("stddev"))
+    stats = cells.groupBy(entity).agg(F.avg("_cell").alias("mean"), _deviation(F.col("_cell"), F.stddev_pop).alias("stddev"))
     withz = df.withColumn(out, arr)
     joined = attach_small(withz, stats, on=[entity])
     s, m = F.col("stddev"), F.col("mean")

@@ -10,7 +10,7 @@ from keelson.functions.columns import with_channel_map
 from keelson.operators.align import underway
 from keelson.operators.clean import zero_fill
 from keelson.operators.evaluate import rmse, squared_error
-from keelson.operators.regression import PREDICTION, SpeedModel, assemble_features, fit_speed_model
+from keelson.operators.regression import GBT_PARAMS, PREDICTION, SpeedModel, assemble_features, fit_speed_model
 from keelson.plans.tables import KEY, aligned_table, scoring_rows, training_rows
 from keelson.sources import storage
 from keelson.sources.predictions import write_predictions
@@ -31,10 +31,13 @@ def train_speed_model(spark: SparkSession, data_dir: str, path: str | None = Non
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> SpeedModel:
-    """The model saved by the training job, trained first if no model folder exists yet."""
+    """The model saved by the training job, trained first if there is none or it has other tree settings."""
     path = model_path(spark, data_dir)
-    if not storage.exists(spark, f"{path}/spec/_SUCCESS"):
-        train_speed_model(spark, data_dir, path)
+    if storage.exists(spark, f"{path}/spec/_SUCCESS"):
+        model = SpeedModel.load(spark, path)
+        if GBT_PARAMS.items() <= model.settings.items():
+            return model
+    train_speed_model(spark, data_dir, path)
     return SpeedModel.load(spark, path)
 
 

@@ -54,3 +54,13 @@ def test_model_load_query_reproduces_predictions(spark):
     out = modelling.model_load(spark, data_dir("sf0.001"))
     assert out.count() > 0
     assert out.where(F.col("fitted") != F.col("reloaded")).count() == 0
+
+
+def test_predictions_beat_the_training_mean_on_vessels_outside_training(spark):
+    folder = data_dir("sf0.01")
+    mean = zero_fill(training_rows(spark, folder)).agg(F.avg(fleet.LABEL)).first()[0]
+    for scores in (modelling.score_job(spark, folder), modelling.score_fleet(spark, folder)):
+        label = F.col(fleet.LABEL)
+        r = scores.where((label > 0) & (label <= 28)).agg(
+            F.avg((F.col("predictions") - label) ** 2).alias("model"), F.avg((F.lit(mean) - label) ** 2).alias("mean")).first()
+        assert r.model < r.mean

@@ -210,3 +210,10 @@ def test_hot_group_of_copies_keeps_exactly_one(spark):
     assert sum(r.reason == "duplicate" for r in labelled) == 500
     conflicts = duplicate_conflicts(df.drop("_file", "_row")).collect()
     assert [(r.vessel_code, r.n_rows, r.n_versions) for r in conflicts] == [(5, 501, 2)]
+
+
+def test_constant_channel_has_no_scaled_value(spark):
+    from keelson.operators.scale import pooled_zscore, standardize
+    rows = spark.range(40).repartition(4).selectExpr("1L as vessel_code", "83.7D as a", "83.7D as b")
+    assert standardize(rows, ["a"])[0].where("a_norm is not null").count() == 0
+    assert pooled_zscore(rows, ["a", "b"]).selectExpr("explode(z) as z").where("z is not null").count() == 0

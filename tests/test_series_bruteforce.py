@@ -114,7 +114,7 @@ def test_hot_bucket_is_split_and_fill_still_exact(spark):
     assert got == want
 
 
-def test_single_bucket_path_matches_bruteforce(spark):
+def test_one_bucket_matches_bruteforce(spark):
     rows = series(2, vessels=2, n=60)
     df = spark.createDataFrame(rows, "vessel_code long, datetime timestamp, a double")
     got = {(r.vessel_code, r.datetime.replace(tzinfo=timezone.utc) if r.datetime.tzinfo is None else r.datetime): r.a
