@@ -23,6 +23,7 @@ Q = 8
 EDITS = 0.1
 BLOCK_CHARS = 8 << 20
 TABLE_BITS = 24
+CELLS = 1 << 18
 
 
 def normal(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,13 +57,14 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Benchmark items: ids, characters, edit budgets, and where each q-gram occurs, sorted by hash."""
+    """Benchmark items: ids, characters, edit budgets, and the places of each distinct q-gram, from its ``first`` on."""
 
     ids: list
     codes: list[np.ndarray]
     budgets: np.ndarray
     least: np.ndarray
     hashes: np.ndarray
+    first: np.ndarray
     item: np.ndarray
     place: np.ndarray
 
@@ -80,7 +82,8 @@ def index(ids: list, texts: list[str], edits: float = EDITS) -> Items:
     item = np.repeat(np.arange(len(codes)), [len(g) for g in grams])
     place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, int)
     order = np.argsort(hashes)
-    return Items(ids, codes, budgets, size - Q + 1 - Q * budgets, hashes[order], item[order], place[order])
+    distinct, first = np.unique(hashes[order], return_index=True)
+    return Items(ids, codes, budgets, size - Q + 1 - Q * budgets, distinct, np.append(first, len(order)), item[order], place[order])
 
 
 def align(item: np.ndarray, text: np.ndarray, budget: int, drift: int) -> tuple[int, int, int] | None:
@@ -119,14 +122,23 @@ def search(items: Items, table: np.ndarray, data: np.ndarray, offsets: np.ndarra
     found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
     grams = qgrams(codes)
     at = np.flatnonzero(table[grams >> np.uint64(64 - TABLE_BITS)])
-    low = np.searchsorted(items.hashes, grams[at], "left")
-    many = np.searchsorted(items.hashes, grams[at], "right") - low
+    gram = np.minimum(np.searchsorted(items.hashes, grams[at]), max(0, len(items.hashes) - 1))
+    known = items.hashes[gram] == grams[at] if len(at) else np.zeros(0, bool)
+    at, gram = at[known], gram[known]
+    low = items.first[gram]
+    many = items.first[gram + 1] - low
     entry = np.repeat(low - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
     at = np.repeat(at, many)
     if not len(at):
         return found
     item = items.item[entry]
-    row = np.searchsorted(heads, at, "right") - 1
+    row = np.repeat(np.arange(len(heads) - 1), np.diff(np.searchsorted(at, heads)))
+    # Most texts share too few q-grams with an item in all to have enough in one band.
+    cell = (row * len(items.ids) + item) % CELLS
+    enough = np.bincount(cell, minlength=CELLS)[cell] >= items.least[item]
+    at, entry, item, row = at[enough], entry[enough], item[enough], row[enough]
+    if not len(at):
+        return found
     budget = items.budgets[item]
     diagonal = at - heads[row] - items.place[entry] + len(codes)  # never negative
     half = budget + 1
@@ -134,7 +146,7 @@ def search(items: Items, table: np.ndarray, data: np.ndarray, offsets: np.ndarra
     for shift in (0, 1):  # bands are two halves wide, so budget + 1 neighbouring diagonals share one of them
         band = (diagonal // half + shift) // 2 * 2 - shift
         keys.append(np.stack([row, item, band]))
-    keys, counts = np.unique(np.concatenate(keys, 1), axis=1, return_counts=True) if len(at) < 50 else count_columns(np.concatenate(keys, 1))
+    keys, counts = count_columns(np.concatenate(keys, 1))
     keep = counts >= items.least[keys[1]]
     done: dict[tuple[int, int], int] = {}
     for r, k, band in keys[:, keep].T.tolist():
