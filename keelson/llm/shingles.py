@@ -18,6 +18,7 @@ compared.  So copies by the thousand cost no more than their number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ PERCENT = 75
 FREQUENT = 16
 MOST_FREQUENT = 1_000_000
 ROUNDS = 1
+STEP = 1.05
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -42,7 +44,7 @@ _LOWER[65:91] += 32
 
 
 class Sets:
-    """The shingle sets of a run of texts: tokens sorted by row, how long each is in bytes, and each row's digest."""
+    """The shingle sets of a run of texts: tokens sorted by row, how many bytes the words of each have, and each row's digest."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         rows = len(offsets) - 1
@@ -66,7 +68,9 @@ class Sets:
         token = size[at].astype(np.uint64)
         for k in range(WORDS):
             token = np.where(k < size[at], mix(token * np.uint64(0x9E3779B97F4A7C15) + words[np.minimum(at + k, len(words) - 1)]), token) if len(at) else token
-        length = ends[last[at] - 1] - starts[at] if len(at) else at
+        # Without the white space between the words, which may differ where the shingle is the same.
+        letters = np.concatenate([[0], np.cumsum(ends - starts)])
+        length = letters[last[at]] - letters[at]
         order = np.argsort(token)
         small = row[at].astype(np.uint16) if rows < 1 << 16 else row[at]  # 16-bit keys are sorted in linear time
         order = order[np.argsort(small[order], kind="stable")]
@@ -111,6 +115,32 @@ def common_tokens_of(size: Column) -> Column:
     return F.floor(size / 8) + 1
 
 
+def possible_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """(a, b): classes of different components that may be linked.
+
+    ``placed`` has (name, digest, size, depth, root), ``depth`` being how many tokens of the set come
+    before this one.  Linked sets of sizes a and b have some number of tokens in common at least, so the
+    first of these has no more than the rest of each set before it.  The closer the sizes, the earlier
+    it comes.  So a token is only sent to those ranges of sizes for which it is early enough.  Edited
+    copies of one text then meet by their edits, not by all they have in common with the original.
+    """
+    def step(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(STEP)).cast("int")
+
+    def latest(size: Column, other: Column) -> Column:
+        return size - F.ceil((size + other) * percent / (100 + percent))
+
+    size = F.col("size")
+    partners = F.sequence(step(F.greatest(F.lit(1), F.floor(size * percent / 100))) - 1, step(size * 100 / percent) + 1)
+    # The least size of a range allows the latest tokens; one is taken off for rounding.
+    ranges = F.filter(partners, lambda k: F.col("depth") <= latest(size, F.pow(F.lit(STEP), k) - 1))
+    sent = placed.select("name", "digest", "size", "depth", "root", step(size).alias("own"), F.explode(ranges).alias("other"))
+    one = sent.toDF("name", "a", "size_a", "depth_a", "root_a", "step_a", "step_b")
+    two = sent.toDF("name", "b", "size_b", "depth_b", "root_b", "step_b", "step_a")
+    early = (F.col("depth_a") <= latest(F.col("size_a"), F.col("size_b"))) & (F.col("depth_b") <= latest(F.col("size_b"), F.col("size_a")))
+    return one.join(two, ["name", "step_a", "step_b"]).where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & early).select("a", "b").distinct()
+
+
 def frequent_shingles(docs: DataFrame, least: int = FREQUENT, most: int = MOST_FREQUENT) -> np.ndarray:
     """Names of the shingles in at least ``least`` different sets, at most the ``most`` most frequent, rarest first.
 
@@ -140,9 +170,9 @@ def frequent_shingles(docs: DataFrame, least: int = FREQUENT, most: int = MOST_F
 
 
 def shared_prefix_tokens(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(name, digest, early): prefix tokens under the first order that at least two different sets have in their prefixes.
+    """(name, digest, depth): prefix tokens under the first order that at least two different sets have in their prefixes.
 
-    Linked sets have at least one token in common that is ``early`` in both.
+    ``depth`` says how many tokens of the set come before this one.
     """
     spark = docs.sparkSession
     bits = bucket_bits(spark)
@@ -161,26 +191,26 @@ def shared_prefix_tokens(docs: DataFrame, frequent: np.ndarray, percent: int = P
             # Linked sets share at least percent of either, so common_tokens(size) of these, one of them early.
             spare = (s.size - -(-s.size * percent // 100))[s.row[by]]
             kept = (depth < spare + common_tokens(s.size)[s.row[by]]) & s.of_rows(marked)[by]
-            return s.token[by[kept]], s.digest[s.row[by[kept]]], depth[kept] <= spare[kept]
+            return s.token[by[kept]], s.digest[s.row[by[kept]]], depth[kept].astype(np.int32)
 
         for batch in batches:
             seen: set[int] = set()
-            for tokens, digests, early in portions(first_tokens(s, first_of_each(s.digest, seen)) for _, s in all_sets(batch.column(0))):
-                yield packed(deal(tokens, bits, digests, early), ["bucket", "names", "digests", "early"])
+            for tokens, digests, depths in portions(first_tokens(s, first_of_each(s.digest, seen)) for _, s in all_sets(batch.column(0))):
+                yield packed(deal(tokens, bits, digests, depths), ["bucket", "names", "digests", "depths"])
 
     def match(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names = np.frombuffer(b"".join(group.names), np.uint32)
         digests = np.frombuffer(b"".join(group.digests), np.int64)
-        early = np.frombuffer(b"".join(group.early), bool)
-        order = np.lexsort((digests, names))
-        names, digests, early = names[order], digests[order], early[order]
+        depths = np.frombuffer(b"".join(group.depths), np.int32)
+        order = np.lexsort((depths, digests, names))
+        names, digests, depths = names[order], digests[order], depths[order]
         fresh = np.append(True, (names[1:] != names[:-1]) | (digests[1:] != digests[:-1]))
-        names, digests, early = names[fresh], digests[fresh], early[fresh]
+        names, digests, depths = names[fresh], digests[fresh], depths[fresh]
         same = names[1:] == names[:-1]
         several = np.append(False, same) | np.append(same, False)
-        return pd.DataFrame({"name": (np.int64(key[0]) << 32) + names[several], "digest": digests[several], "early": early[several]})
+        return pd.DataFrame({"name": (np.int64(key[0]) << 32) + names[several], "digest": digests[several], "depth": depths[several]})
 
-    return docs.select("text").mapInArrow(prefixes, "bucket int, names binary, digests binary, early binary").groupBy("bucket").applyInPandas(match, "name long, digest long, early boolean")
+    return docs.select("text").mapInArrow(prefixes, "bucket int, names binary, digests binary, depths binary").groupBy("bucket").applyInPandas(match, "name long, digest long, depth int")
 
 
 def sets_of(docs: DataFrame, digests: DataFrame) -> DataFrame:
@@ -241,7 +271,10 @@ def similar_classes(docs: DataFrame, sizes: DataFrame, percent: int = PERCENT) -
     tokens = materialize(shared_prefix_tokens(docs, frequent_shingles(docs), percent), "prefix-tokens")
     # A partner may be smaller than the set itself, down to percent of it.
     enough = tokens.groupBy("digest").count().join(sizes, "digest").where(F.col("count") >= common_tokens_of(F.ceil(F.col("size") * percent / 100)))
-    tokens = materialize(tokens.where("early").join(enough.select("digest", "size", (F.col("count") / F.col("size")).alias("central")), "digest").select("name", "digest", "size", "central"), "candidate-tokens")
+    # The first token that linked sets have in common is among the first of each, whatever their sizes.
+    early = F.col("depth") <= F.col("size") - F.ceil(F.col("size") * percent / 100)
+    tokens = materialize(tokens.join(enough.select("digest", "size", (F.col("count") / F.col("size")).alias("central")), "digest")
+                         .where(early).select("name", "digest", "size", "depth", "central"), "candidate-tokens")
     sets = materialize(sets_of(docs, tokens.select("digest").distinct()), "sets")
     # First, in a few rounds, every class is compared with one class only that it is not connected with yet.
     # Edited copies may differ from each other by more than from their original, which is the one whose
@@ -257,16 +290,13 @@ def similar_classes(docs: DataFrame, sizes: DataFrame, percent: int = PERCENT) -
         roots = connected(links)
         placed = materialize(open_tokens(tokens, roots), "open-tokens")
     # Then with all that share an early token and are still apart.
-    placed = placed.drop("central")
-    one, two = placed.toDF("name", "a", "size_a", "root_a"), placed.toDF("name", "b", "size_b", "root_b")
-    near = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    rest = one.join(two, "name").where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & near).select("a", "b").distinct()
+    rest = possible_pairs(placed, percent)
     return connected(links.unionByName(verified(rest, sets, percent)))
 
 
 def open_tokens(tokens: DataFrame, roots: DataFrame) -> DataFrame:
-    """(name, digest, size, central, root) of the tokens that classes of different components share."""
-    placed = tokens.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("name", "digest", "size", "central", F.coalesce("root", "digest").alias("root"))
+    """(name, digest, size, depth, central, root) of the tokens that classes of different components share."""
+    placed = tokens.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select("name", "digest", "size", "depth", "central", F.coalesce("root", "digest").alias("root"))
     several = placed.groupBy("name").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("name")
     return placed.join(several, "name")
 
