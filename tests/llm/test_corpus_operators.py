@@ -54,6 +54,28 @@ def test_near_duplicate_groups_equal_brute_force(docs, rows):
     assert Counter(map(tuple, shingles.near_duplicate_groups(docs).collect())) == want
 
 
+def test_edited_copies_are_grouped_whatever_their_white_space(spark):
+    """Made-up copies of one text with one to nine words replaced: some are too far from all others."""
+    rng = random.Random(8)
+    base = words(rng, 120).split()
+    texts = []
+    for k in range(90):
+        copy = list(base)
+        for at in rng.sample(range(120), k % 9 + 1):
+            copy[at] = rng.choice(("new", "other", "changed"))
+        texts.append(("  " if k % 2 else "\n").join(copy))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(116)} for t in texts]
+    group = list(range(90))
+    for a, s in enumerate(sets):
+        for b, t in enumerate(sets[:a]):
+            if 100 * len(s & t) >= 75 * len(s | t) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 90
+    found = shingles.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+
+
 def test_repeated_passages_equal_brute_force(docs, rows):
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
