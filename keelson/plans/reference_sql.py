@@ -331,6 +331,21 @@ SEQUENCE_SAMPLES_SQL = _sequence(0, None)
 SEQUENCE_SAMPLES_RANGE_SQL = _sequence(100, 600)
 
 # Query name -> reference SQL, for the queries whose result SQL can state exactly.
+READING_GAPS_SQL = f"""
+WITH times AS (
+  SELECT DISTINCT 'engine' AS feed, CAST(vessel_code AS BIGINT) AS vessel_code, datetime
+  FROM engine_readings WHERE {KEY_PRESENT} AND {IN_PERIOD}
+  UNION ALL SELECT DISTINCT 'voyage', CAST(vessel_code AS BIGINT), datetime
+  FROM voyage_readings WHERE {KEY_PRESENT} AND {IN_PERIOD}),
+gaps AS (
+  SELECT feed, vessel_code, lag(datetime) OVER (PARTITION BY feed, vessel_code ORDER BY datetime) AS gap_start,
+         datetime AS gap_end FROM times)
+SELECT g.feed, g.vessel_code, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0,
+       count(o.datetime)
+FROM gaps g LEFT JOIN times o ON o.vessel_code = g.vessel_code AND o.feed <> g.feed
+  AND o.datetime > gap_start AND o.datetime < gap_end
+WHERE epoch_us(gap_end) - epoch_us(gap_start) > 1800000000 GROUP BY ALL"""
+
 BY_QUERY = {
     "scan_engine_feed": SCAN_ENGINE_FEED_SQL,
     "scan_voyage_feed": SCAN_VOYAGE_FEED_SQL,
@@ -362,6 +377,7 @@ BY_QUERY = {
     "pooled_zscore": POOLED_ZSCORE_SQL,
     "regression_rmse": REGRESSION_RMSE_SQL,
     "alignment_coverage": ALIGNMENT_COVERAGE_SQL,
+    "reading_gaps": READING_GAPS_SQL,
     "range_violations": RANGE_VIOLATIONS_SQL,
     "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
     "quarantine_bad_readings": QUARANTINE_BAD_READINGS_SQL,
