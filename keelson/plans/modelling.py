@@ -14,7 +14,7 @@ from keelson.operators.regression import GBT_PARAMS, PREDICTION, SpeedModel, ass
 from keelson.plans.tables import KEY, aligned_table, scoring_rows, training_rows
 from keelson.sources import storage
 from keelson.sources.predictions import write_predictions
-from keelson.sources.workspace import scratch_path, stable_path
+from keelson.sources.workspace import materialize, scratch_path, stable_path
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "speed-model") -> str:
@@ -24,7 +24,7 @@ def model_path(spark: SparkSession, data_dir: str, name: str = "speed-model") ->
 
 def train_speed_model(spark: SparkSession, data_dir: str, path: str | None = None):
     """Fit on the zero-filled training table, save model and spec, return (model, rows)."""
-    rows = zero_fill(training_rows(spark, data_dir))
+    rows = materialize(zero_fill(training_rows(spark, data_dir)), "training-rows")
     model = fit_speed_model(rows)
     model.save(spark, path or model_path(spark, data_dir))
     return model, rows
@@ -97,7 +97,7 @@ def per_vessel_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on every vessel but the scored one and return the in-sample predictions."""
-    rows = zero_fill(aligned_table(spark, data_dir, vessels=fleet.SCORED_VESSELS, exclude=True))
+    rows = materialize(zero_fill(aligned_table(spark, data_dir, vessels=fleet.SCORED_VESSELS, exclude=True)), "training-rows")
     model = fit_speed_model(rows)
     model.save(spark, model_path(spark, data_dir, "speed-model-all-but-scored"))
     return model.transform(rows)
@@ -148,7 +148,7 @@ def project_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_job_underway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit only on training rows where the vessel is under way; report RMSE on them."""
-    rows = zero_fill(underway(training_rows(spark, data_dir)))
+    rows = materialize(zero_fill(underway(training_rows(spark, data_dir))), "training-rows")
     model = fit_speed_model(rows, options={"underway_above": 10.0})
     model.save(spark, model_path(spark, data_dir, "speed-model-underway"))
     return _metrics("train_underway", model.transform(rows))

@@ -346,6 +346,25 @@ FROM gaps g LEFT JOIN times o ON o.vessel_code = g.vessel_code AND o.feed <> g.f
   AND o.datetime > gap_start AND o.datetime < gap_end
 WHERE epoch_us(gap_end) - epoch_us(gap_start) > 1800000000 GROUP BY ALL"""
 
+SPEED_POWER_CURVE_SQL = f"""
+SELECT vessel_code, CAST(floor(speed_overground) AS BIGINT) AS speed_band, count(*),
+       median({nan_null('power')}), median({nan_null('foVolConsumption')})
+FROM ({aligned()}) WHERE speed_overground BETWEEN 0 AND 28 GROUP BY 1, 2"""
+
+_BANK_CELLS = ", ".join(f"{{'bank': '{p}', 'sensor': '{c}', 'value': {nan_null(c)}}}"
+                        for p in fleet.BANK_PREFIXES for c in ENGINE if c.startswith(p))
+
+SENSOR_DRIFT_SQL = f"""
+WITH cells AS (
+  SELECT vessel_code, CAST(date_trunc('month', datetime) AS DATE) AS month, unnest([{_BANK_CELLS}]) AS s
+  FROM ({clean_engine()})),
+sensors AS (
+  SELECT vessel_code, month, s.bank AS bank, s.sensor AS sensor, count(s.value) AS n_values, median(s.value) AS middle
+  FROM cells GROUP BY 1, 2, 3, 4 HAVING 2 * count(s.value) >= count(*))
+SELECT vessel_code, month, bank, sensor, n_values, middle, round(middle - median(middle) OVER siblings, 6),
+       round(max(middle) OVER siblings - min(middle) OVER siblings, 6)
+FROM sensors WINDOW siblings AS (PARTITION BY vessel_code, month, bank)"""
+
 BY_QUERY = {
     "scan_engine_feed": SCAN_ENGINE_FEED_SQL,
     "scan_voyage_feed": SCAN_VOYAGE_FEED_SQL,
@@ -378,6 +397,8 @@ BY_QUERY = {
     "regression_rmse": REGRESSION_RMSE_SQL,
     "alignment_coverage": ALIGNMENT_COVERAGE_SQL,
     "reading_gaps": READING_GAPS_SQL,
+    "speed_power_curve": SPEED_POWER_CURVE_SQL,
+    "sensor_drift": SENSOR_DRIFT_SQL,
     "range_violations": RANGE_VIOLATIONS_SQL,
     "duplicate_conflicts": DUPLICATE_CONFLICTS_SQL,
     "quarantine_bad_readings": QUARANTINE_BAD_READINGS_SQL,

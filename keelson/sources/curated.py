@@ -1,8 +1,9 @@
 """Curated tables: typed, deduplicated, windowed feeds partitioned by vessel.
 
-A curated table lives in a folder; each publication is written to a fresh
-staging folder next to it and moved into place only after the write committed,
-so readers see either the old table or the new one, never a partial write.
+A curated table is a folder of numbered versions.  Each publication writes a new
+one, and readers take the latest whose write has committed (Spark then adds a
+``_SUCCESS`` file), so they see either the old table or the new one, never a
+partial write.  Earlier versions stay for readers that are still at work on them.
 """
 
 from __future__ import annotations
@@ -18,26 +19,16 @@ from keelson.sources import storage
 
 
 def publish(df: DataFrame, path: str, partition_by=(fleet.ENTITY,)) -> None:
-    """Write ``df`` to ``path`` replacing what this run published there before.
-
-    The new table is written to a staging folder; the previous table is moved
-    aside, the staging folder moved into place, and only then the old one removed.
-    """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
-    retired = None
-    if storage.exists(spark, path):
-        retired = f"{path.rstrip('/')}.retired-{uuid.uuid4().hex[:12]}"
-        storage.rename(spark, path, retired)
-    storage.rename(spark, staging, path)
-    if retired is not None:
-        storage.delete_own(spark, retired)
+    """Write ``df`` as the next version of the table at ``path``; it may read the present one."""
+    versions = storage.committed(df.sparkSession, path)
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_curated(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A curated table with its declared schema (the vessel folder keeps the key's type)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """The latest version of a curated table with its declared schema (the vessel folder keeps the key's type)."""
+    latest = storage.committed(spark, path)[-1]
+    return spark.read.schema(schema).parquet(f"{path}/{latest}").select(*schema.fieldNames())
 
 
 def merge_by_key(stored: DataFrame, batch: DataFrame, key=fleet.KEY) -> DataFrame:
@@ -55,11 +46,11 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key=fleet.KEY) -> DataFram
 def upsert(spark: SparkSession, path: str, batch: DataFrame, schema, key=fleet.KEY) -> DataFrame:
     """Merge ``batch`` into the curated table at ``path`` (created when missing) and return it."""
     batch = keep_least(batch, key, order=[c for c in schema.fieldNames() if c not in key])
-    if storage.exists(spark, path):
+    if storage.committed(spark, path):
         merged = merge_by_key(read_curated(spark, path, schema), batch, key)
     else:
         merged = batch.select(*schema.fieldNames())
-    publish(merged, path)
+    publish(merged.repartitionByRange(*key), path)
     return read_curated(spark, path, schema)
 
 
@@ -78,5 +69,5 @@ def first_half_flag(df: DataFrame, order=("_file", "_row")) -> DataFrame:
         offsets.append((r["_file"], acc))
         acc += r["_n"]
     offset_df = df.sparkSession.createDataFrame(offsets, "_file string, _offset long")
-    out = df.join(F.broadcast(offset_df), on="_file", how="left")
+    out = df.join(offset_df, on="_file", how="left")
     return out.withColumn("_first", (F.col("_offset") + F.col("_row")) < F.lit(total // 2)).drop("_offset")

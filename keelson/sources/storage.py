@@ -1,7 +1,6 @@
 """Small file-system operations on any Hadoop path (local, HDFS, object stores).
 
-Used for existence checks and for publishing a finished output folder by
-rename, so readers never see a half-written table.
+Used for existence checks and to tell finished output folders from half-written ones.
 """
 
 from __future__ import annotations
@@ -21,18 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s, jvm = _fs(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run."""
-    fs, p, _ = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def committed(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables in a folder whose write has committed, in alphabetical order."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    folders = [f.getPath() for f in fs.listStatus(p)]
+    return sorted(f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from keelson import fleet
-from keelson.sources.curated import merge_by_key, publish, read_curated
+from keelson.sources.curated import merge_by_key, publish, read_curated, upsert
 from keelson.sources.fleet_tables import read_per_vessel, write_per_vessel
 
 T = datetime(2017, 1, 1, tzinfo=timezone.utc)
@@ -23,8 +23,28 @@ def test_publish_replaces_the_earlier_table(spark, tmp_path):
     publish(second, path)
     back = read_curated(spark, path, first.schema)
     assert [(r.vessel_code, r.a) for r in back.collect()] == [(7, 3.0)]
-    leftovers = [n for n in os.listdir(tmp_path) if not n.startswith(".") and n != "curated"]
-    assert leftovers == []
+    assert os.listdir(tmp_path) == ["curated"]
+
+
+def test_a_publication_that_broke_off_is_not_read(spark, tmp_path):
+    path = str(tmp_path / "curated")
+    publish(spark.createDataFrame([(5, T, 1.0)], SCHEMA), path)
+    half = spark.createDataFrame([(6, T, 2.0)], SCHEMA)
+    half.write.partitionBy("vessel_code").parquet(f"{path}/version-00000002-half")
+    os.remove(f"{path}/version-00000002-half/_SUCCESS")
+    assert [r.vessel_code for r in read_curated(spark, path, half.schema).collect()] == [5]
+
+
+def test_upsert_leaves_few_files_and_the_earlier_version(spark, tmp_path):
+    path = str(tmp_path / "curated")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for value in (1.0, 2.0):
+        rows = [(v, T + timedelta(minutes=m), value) for v in range(6) for m in range(20)]
+        merged = upsert(spark, path, spark.createDataFrame(rows, SCHEMA).repartition(8), schema)
+    assert merged.count() == 120 and merged.agg(F.min("a")).first()[0] == 2.0
+    versions = sorted(os.listdir(path))
+    assert len(versions) == 2
+    assert len(list((tmp_path / "curated" / versions[1]).glob("*/*.parquet"))) <= 6 + 8
 
 
 def test_merge_replaces_and_inserts_and_is_idempotent(spark):
