@@ -11,7 +11,7 @@ from keelson import fleet
 from keelson.operators.clean import zero_fill
 from keelson.operators.regression import SpeedModel, fit_speed_model
 from keelson.plans import modelling
-from keelson.plans.tables import training_rows, scoring_rows
+from keelson.plans.tables import aligned_table, scoring_rows, training_rows
 
 
 def valid(df):
@@ -56,6 +56,18 @@ def test_model_load_query_reproduces_predictions(spark):
     assert out.where(F.col("fitted") != F.col("reloaded")).count() == 0
 
 
+def test_evaluation_covers_every_row_of_its_vessels(spark):
+    folder = data_dir("sf0.01")
+    splits = {r.split: r for r in modelling.holdout_evaluation(spark, folder).collect()}
+    assert splits["train"].n_rows == training_rows(spark, folder).count()
+    assert splits["holdout"].n_rows == scoring_rows(spark, folder).count()
+    vessels = {r.vessel_code: r for r in modelling.per_vessel_rmse(spark, folder).collect()}
+    assert not set(fleet.TRAINING_VESSELS) & set(vessels)
+    assert vessels[5].n_rows == splits["holdout"].n_rows
+    assert math.isclose(vessels[5].rmse, splits["holdout"].rmse, rel_tol=1e-9)
+    assert modelling.gbt_score(spark, folder).count() == aligned_table(spark, folder).count()
+
+
 def test_predictions_beat_the_training_mean_on_vessels_outside_training(spark):
     folder = data_dir("sf0.01")
     mean = zero_fill(training_rows(spark, folder)).agg(F.avg(fleet.LABEL)).first()[0]
