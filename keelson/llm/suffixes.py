@@ -130,7 +130,7 @@ def repeated_samples(docs: DataFrame) -> np.ndarray:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(key, cuts): for each text, by key, the byte ranges that 200-byte strings found elsewhere cover."""
     spark = docs.sparkSession
-    bits = bucket_bits(spark) + 2  # strings take more room than names
+    bits = bucket_bits(spark) + 4  # strings take more room than names
     shared = spark.sparkContext.broadcast(repeated_samples(docs))
 
     def remaining(column: pa.Array) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -168,13 +168,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         strings = np.frombuffer(b"".join(group.strings), np.int64)
         size, copies = np.frombuffer(b"".join(group.sizes), np.int64).reshape(-1, 2).T
-        end = np.cumsum(size)
         _, first, which = np.unique(strings, return_index=True, return_inverse=True)
-        many = np.bincount(which, copies) > 1
-        data = np.frombuffer(b"".join(group.data), np.uint8)
-        prints = Fingerprints(data)
-        string, start, count = strings[first], (end - size)[first], (size - LENGTH + 1)[first]
-        owner = np.repeat(np.arange(len(first)), count)
+        many = (np.bincount(which, copies) > 1)[np.argsort(first)]
+        # What several batches sent is looked at once.
+        distinct = np.zeros(len(strings), bool)
+        distinct[first] = True
+        prints = Fingerprints(np.frombuffer(b"".join(group.data), np.uint8)[np.repeat(distinct, size)])
+        string, size = strings[distinct], size[distinct]
+        start, count = np.cumsum(size) - size, size - LENGTH + 1
+        owner = np.repeat(np.arange(len(string)), count)
         depth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         place = start[owner] + depth
         name = prints.of(place, place + LENGTH)
