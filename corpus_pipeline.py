@@ -8,7 +8,7 @@ on what the one before it left.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import decontamination, mixing, shingles, suffixes, toxicity
@@ -22,15 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates; of exactly repeated rows, one.
+    """One row of each group of near duplicates: the one with the least id, or any of those that share it.
 
-    Documents without words belong to no group and stay, and so do rows without an id.
+    Rows are told apart by a key of their own, so ids may be null or used again; a null id
+    counts as the greatest.  Documents without words belong to no group and stay.
     """
-    groups = shingles.near_duplicate_groups(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    again = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
-    kept = docs.join(firsts, "doc_id", "left_semi").select("*", again.alias("_copy")).where("_copy = 1")
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = shingles.near_duplicate_groups(rows.select(key.alias("doc_id"), "text"))
+    firsts = groups.where("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
