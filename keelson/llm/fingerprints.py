@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from keelson.llm.texts import mix, runs
+from keelson.sources.workspace import materialize
 
 DENSE = 7  # texts of up to 2^7 characters keep every step
 BLOCK = 1 << 14
@@ -132,17 +133,51 @@ def fingerprint(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     return docs.mapInArrow(walk_batches, schema)
 
 
+@lru_cache(maxsize=1 << 13)
+def band_places(own: int, size: int, level: int, bands: int, digits: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each band, which digits of a fingerprint it holds, and numbers that name their steps.
+
+    Every digit of a band has an order of all steps to itself and is the first step in it that
+    the walk took, among those sampled at ``level``.  So walks of different lengths mostly
+    choose the same steps, and these lie anywhere in the walk.
+    """
+    blocks = 1
+    while len(sampled_steps(own, blocks)) < size:
+        blocks *= 2
+    steps = sampled_steps(own, blocks)[:size]
+    place = np.flatnonzero(np.isin(steps, sampled_steps(level, blocks), assume_unique=True))
+    if not len(place):
+        return np.zeros((0, digits), np.int64), np.zeros((0, digits), np.uint64)
+    orders = mix(np.arange(1, bands * digits + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    turn = mix(steps[place].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + orders[:, None])
+    first = turn.argmin(1)
+    return place[first].reshape(bands, digits), turn[np.arange(len(turn)), first].reshape(bands, digits)
+
+
+def bands_of(found: str, bands: int, digits: int) -> np.ndarray:
+    """Names of the bands of a fingerprint, at its own level and at the next, where texts of up to twice the length and more have theirs."""
+    own, digit = int(found[:2], 16), np.frombuffer(found[2:].encode(), np.uint8).astype(np.uint64)
+    names = []
+    for level in (own, own + 1):
+        place, step = band_places(own, len(digit), level, bands, digits)
+        names.append(mix(step + digit[place]).sum(1, dtype=np.uint64))
+    return np.unique(np.concatenate(names)).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, bands: int = 24, digits: int = 6, least: float = 0.75) -> DataFrame:
     """(doc_id, near_id, likeness) linking texts that few edits separate.
 
-    Steps of the walk are sampled into ``bands`` of ``digits`` digits.  Texts that agree
+    Steps of the whole walk are sampled into ``bands`` of ``digits`` digits.  Texts that agree
     on a whole band are compared with the band's smallest id alone, so a band that
     very many copies share gives one link each, not all pairs; the links are then
     verified on whole fingerprints.
     """
-    prints = fingerprint(docs.select("doc_id", "text"), {"text": "print"}).where(F.length("print") > 2)
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda k: F.struct(k.alias("band"), F.substring("print", 3 + k * digits, F.lit(digits)).alias("digits"))))
-    banded = prints.select("doc_id", band.alias("b")).where(F.length("b.digits") == digits)
+    @F.pandas_udf("array<long>")
+    def names(prints: pd.Series) -> pd.Series:
+        return prints.map(lambda p: bands_of(p, bands, digits))
+
+    prints = materialize(fingerprint(docs.select("doc_id", "text"), {"text": "print"}).where(F.length("print") > 2), "fingerprints")
+    banded = prints.select("doc_id", F.explode(names("print")).alias("b"))
     heads = banded.groupBy("b").agg(F.min("doc_id").alias("near_id"))
     pairs = banded.join(heads, "b").where("doc_id <> near_id").select("doc_id", "near_id").distinct()
     other = prints.select(F.col("doc_id").alias("near_id"), F.col("print").alias("near_print"))

@@ -165,6 +165,22 @@ def test_fingerprints_keep_edit_distance(spark):
     assert pairs == {(2, 1), (3, 1)}
 
 
+def test_near_copies_meet_wherever_they_agree(spark):
+    """Made-up pairs: edits only in the first third, and lengths on either side of a power of two."""
+    rng = random.Random(12)
+    rows, pairs = [], []
+    for k in range(0, 40, 2):
+        text, other = words(rng, 300)[:1000], words(rng, 300)[:1030]
+        early = "".join("#" if n < 330 and n % 20 == 5 else c for n, c in enumerate(text))
+        rows += [(k, text), (k + 1, early), (100 + k, other), (101 + k, other[10:])]
+        pairs += [(k + 1, k), (101 + k, 100 + k)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    prints = {r["doc_id"]: r["print"] for r in fingerprints.fingerprint(docs, {"text": "print"}).collect()}
+    alike = {(a, b) for a, b in pairs if fingerprints.likeness(prints[a], prints[b]) >= 0.75}
+    assert min(sum(a < 100 for a, _ in alike), sum(a > 100 for a, _ in alike)) >= 5
+    assert {(r["doc_id"], r["near_id"]) for r in fingerprints.near_duplicates(docs).collect()} == alike
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a", "<p>é</p>" * 50), (1, "http://b c", "<p>é</p>" * 50), (2, None, None), (4, "http://d", ""), (5, "http://e", "x")]
     pages = archives.resolve_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
