@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from keelson.llm.graphs import connected
 from keelson.llm.texts import mix, runs
 from keelson.sources.workspace import materialize
 
@@ -168,21 +169,31 @@ def near_duplicates(docs: DataFrame, bands: int = 24, digits: int = 6, least: fl
     """(doc_id, near_id, likeness) linking texts that few edits separate.
 
     Steps of the whole walk are sampled into ``bands`` of ``digits`` digits.  Texts that agree
-    on a whole band are compared with the band's smallest id alone, so a band that
-    very many copies share gives one link each, not all pairs; the links are then
-    verified on whole fingerprints.
+    on a whole band are first compared with the band's smallest id alone, then with all others
+    in it that links do not connect them with yet.  Texts of equal fingerprints take part as
+    one, so a text that very many copies share gives one link each, not all pairs.  All links
+    are verified on whole fingerprints.  Rows without an id are passed over.
     """
     @F.pandas_udf("array<long>")
     def names(prints: pd.Series) -> pd.Series:
         return prints.map(lambda p: bands_of(p, bands, digits))
 
-    prints = materialize(fingerprint(docs.select("doc_id", "text"), {"text": "print"}).where(F.length("print") > 2), "fingerprints")
-    banded = prints.select("doc_id", F.explode(names("print")).alias("b"))
+    def alike(pairs: DataFrame) -> DataFrame:
+        one, other = single.toDF("print", "doc_id"), single.toDF("near_print", "near_id")
+        return (pairs.join(one, "doc_id").join(other, "near_id")
+                .select("doc_id", "near_id", likeness_of("print", "near_print").alias("likeness")).where(F.col("likeness") >= least))
+
+    prints = materialize(fingerprint(docs.select("doc_id", "text").where("doc_id is not null"), {"text": "print"}).where(F.length("print") > 2), "fingerprints")
+    single = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("near_id")), "distinct-fingerprints")
+    copies = prints.join(single, "print").where("doc_id <> near_id").select("doc_id", "near_id", F.lit(1.0).alias("likeness"))
+    banded = materialize(single.select(F.col("near_id").alias("doc_id"), F.explode(names("print")).alias("b")), "bands")
     heads = banded.groupBy("b").agg(F.min("doc_id").alias("near_id"))
-    pairs = banded.join(heads, "b").where("doc_id <> near_id").select("doc_id", "near_id").distinct()
-    other = prints.select(F.col("doc_id").alias("near_id"), F.col("print").alias("near_print"))
-    return (pairs.join(prints, "doc_id").join(other, "near_id")
-            .select("doc_id", "near_id", likeness_of("print", "near_print").alias("likeness")).where(F.col("likeness") >= least))
+    links = materialize(copies.unionByName(alike(banded.join(heads, "b").where("doc_id <> near_id").select("doc_id", "near_id").distinct())), "links")
+    roots = connected(links.select(F.col("doc_id").alias("a"), F.col("near_id").alias("b")))
+    placed = banded.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("b", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    apart = placed.join(heads, "b").where("doc_id <> near_id").drop("near_id")  # the smallest id has been compared with all
+    rest = apart.join(apart.toDF("b", "near_id", "near_root"), "b").where("doc_id > near_id and root <> near_root").select("doc_id", "near_id").distinct()
+    return links.unionByName(alike(rest)).groupBy("doc_id", "near_id").agg(F.max("likeness").alias("likeness"))
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -181,6 +181,23 @@ def test_near_copies_meet_wherever_they_agree(spark):
     assert {(r["doc_id"], r["near_id"]) for r in fingerprints.near_duplicates(docs).collect()} == alike
 
 
+def test_near_copies_meet_in_a_crowd(spark):
+    """Made-up texts with a long opening in common, and bands so short that near copies always share them with unlike texts."""
+    rng = random.Random(13)
+    opening = words(rng, 150)[:650]
+    rows = [(0, opening + words(rng, 100)[:350])]
+    for k in range(1, 31, 3):
+        text = opening + words(rng, 100)[:350]
+        rows += [(k, text), (k + 1, text[:-9] + "different"), (k + 2, text)]
+    group = {k: k for k, _ in rows}
+    found = fingerprints.near_duplicates(spark.createDataFrame([*rows, (None, opening)], "doc_id long, text string"), bands=8, digits=1, least=0.9).collect()
+    for _ in rows:
+        for r in found:
+            group[r["doc_id"]] = group[r["near_id"]] = min(group[r["doc_id"]], group[r["near_id"]])
+    assert all(group[k] == group[k + 1] == group[k + 2] for k in range(1, 31, 3))
+    assert len({(r["doc_id"], r["near_id"]) for r in found}) == len(found)
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a", "<p>é</p>" * 50), (1, "http://b c", "<p>é</p>" * 50), (2, None, None), (4, "http://d", ""), (5, "http://e", "x")]
     pages = archives.resolve_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
