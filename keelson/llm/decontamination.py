@@ -151,15 +151,18 @@ def search(items: Items, table: np.ndarray, data: np.ndarray, offsets: np.ndarra
     done: dict[tuple[int, int], int] = {}
     for r, k, band in keys[:, keep].T.tolist():
         budget = int(items.budgets[k])
-        first = max(0, band * (budget + 1) - len(codes) - budget)
-        if first + budget < done.get((r, k), 0):
-            continue
-        text = codes[heads[r] + first:heads[r + 1]]
+        first = band * (budget + 1) - len(codes) - budget
         drift = 4 * budget + 2
-        if hit := align(items.codes[k], text[:len(items.codes[k]) + drift], budget, drift):
+        free = done.get((r, k), 0)  # where the last copy ends, or the text begins
+        if first + drift < free:
+            continue
+        text = codes[heads[r] + max(first, free):min(heads[r + 1], max(0, heads[r] + first + len(items.codes[k]) + drift))]
+        # Places before that match nothing, so a copy can lack its first characters there too.
+        text = np.concatenate([np.full(max(0, free - first), -1), text])
+        if hit := align(items.codes[k], text, budget, drift):
             edits, start, end = hit
             origin = places[heads[r]:heads[r + 1]]
-            found[r].append({"item_id": items.ids[k], "start": int(origin[first + start]), "end": int(origin[first + end - 1]) + 1, "edits": edits})
+            found[r].append({"item_id": items.ids[k], "start": int(origin[max(first + start, free)]), "end": int(origin[first + end - 1]) + 1, "edits": edits})
             done[r, k] = first + end
     return found
 

@@ -132,6 +132,20 @@ def test_leaks_are_found_with_their_edits(spark, docs):
     assert first["text"][first["leaks"][0]["start"]:first["leaks"][0]["end"]] == item.upper()
 
 
+def test_every_copy_of_an_item_is_found():
+    """Made-up texts: copies one after the other, some without their first characters."""
+    item = words(random.Random(10), 60)[:200].strip()
+    for lead in range(0, 42, 2):
+        before = "x" * lead + " " if lead else ""
+        text = f"{before}{item} {item} {item[2:]}"
+        codes = decontamination.index([70], [item])
+        table = np.ones(1 << decontamination.TABLE_BITS, bool)
+        data = np.frombuffer(text.encode(), np.uint8)
+        leaks = decontamination.search(codes, table, data, np.array([0, len(data)]))[0]
+        starts = [len(before), len(before) + len(item) + 1, len(before) + 2 * len(item) + 2]
+        assert [x["start"] for x in leaks[:2]] == starts[:2] and [x["edits"] for x in leaks] == [0, 0, 2]
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(4)
     texts = [f"{words(rng, 20)}. {'you zorkish thing' if k % 3 == 0 else words(rng, 3)}. {words(rng, 20)}." for k in range(300)]
