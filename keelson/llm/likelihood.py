@@ -26,7 +26,6 @@ from keelson.sources.workspace import materialize
 FOLDS = 10
 HEAD_WORDS = 200_000
 ROUNDS = 2
-LONGEST = 16
 RUN_WORDS = 100_000
 LOG10 = np.log(10)
 
@@ -41,12 +40,13 @@ class Pieces:
         pieces = {bytes([b]): len(source) for b in range(256)}  # byte fallback; a line feed ends a word
         for k in sorted(range(len(source)), key=lambda k: -source.get_score(k)):
             piece = source.id_to_piece(k).replace("▁", "").encode()
-            if source.is_control(k) or source.is_unknown(k) or source.is_byte(k) or piece != piece.lower() or not 0 < len(piece) <= LONGEST:
+            if source.is_control(k) or source.is_unknown(k) or source.is_byte(k) or piece != piece.lower() or not piece:
                 continue
             pieces.setdefault(piece, k)
             pieces[piece] = min(pieces[piece], k)
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum([len(p) for p in pieces])
+        self.longest = max(map(len, pieces))
         prints = Fingerprints(data).of(np.concatenate([[0], ends[:-1]]), ends)
         order = np.argsort(prints)
         self.prints = prints[order]
@@ -63,7 +63,7 @@ class Pieces:
         room = np.repeat(ends, ends - starts) - np.arange(len(data))
         places = np.arange(len(data))
         clash = np.bincount((self.prints >> np.uint64(44)).astype(np.int64), minlength=slots) > 1
-        for size in range(1, LONGEST + 1):
+        for size in range(1, self.longest + 1):
             places = places[room[places] >= size]
             if not len(places):
                 return

@@ -230,6 +230,7 @@ def test_lattice_sums_over_all_cuts():
     prints = likelihood.Fingerprints(data).of(ends - [len(n) for n in names], ends)
     order = np.argsort(prints)
     weights = dict(zip(names, (0.3, 0.2, 0.15, 0.05, 0.3)))
+    pieces.longest = max(map(len, names))
     pieces.prints, pieces.logs = prints[order], np.log([weights[names[k]] for k in order])
 
     def total(text):
@@ -240,6 +241,30 @@ def test_lattice_sums_over_all_cuts():
     assert np.exp(lattice.forward()[0]) == pytest.approx([total(t + b"\n") for t in texts])
 
 
+def test_long_pieces_are_arcs(monkeypatch):
+    """A made-up vocabulary with a piece of 24 bytes."""
+    class Vocabulary:
+        names = ["a", "достопримеча"]
+        is_control = is_unknown = is_byte = staticmethod(lambda k: False)
+
+        def __init__(self, model_file):
+            pass
+
+        def __len__(self):
+            return len(self.names)
+
+        def get_score(self, k):
+            return -k
+
+        def id_to_piece(self, k):
+            return self.names[k]
+
+    monkeypatch.setattr("sentencepiece.SentencePieceProcessor", Vocabulary)
+    word = np.frombuffer("достопримеча\n".encode(), np.uint8)
+    arcs = likelihood.Pieces("").arcs(word, np.array([0]), np.array([len(word)]))
+    assert 24 in [size for places, _, size in arcs if len(places)]
+
+
 def test_licence_families(spark):
     rng = random.Random(8)
     texts = [words(rng, 30) + "\n" + words(rng, 9) for _ in range(40)]
