@@ -17,14 +17,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.sources.workspace import scratch_path
 
 SKIPPABLE = 0x184D2A5D  # magic number of the frame that holds a dictionary
 SAMPLE_PAGES = 500
-SAMPLE_BYTES = 20_000
+SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
 FILE_BYTES = 64 << 20
 
@@ -82,6 +82,12 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
             .select("page_id", "url", "html", "digest", "payload_bytes", "refers_to"))
 
 
+def piece_start() -> Column:
+    """Where the piece of a page that trains the dictionary begins: anywhere that leaves it whole, the same in every run."""
+    spare = F.greatest(F.lit(0), F.length("html") - SAMPLE_CHARS)
+    return (F.pmod(F.xxhash64("digest", F.lit("piece")), spare + 1) + 1).cast("int")
+
+
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write (page_id, url, html, digest, payload_bytes, refers_to) into archives under ``folder``; returns (path, records).
 
@@ -90,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     returned paths are those of the attempt that counted.
     """
     sample = (pages.where("refers_to is null").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
-              .withColumn("html", F.substring("html", 1, SAMPLE_BYTES)).collect())  # to train the dictionary only
+              .withColumn("html", F.substring("html", piece_start(), F.lit(SAMPLE_CHARS))).collect())  # to train the dictionary only
     shared = pages.sparkSession.sparkContext.broadcast(train_dictionary([record(r.asDict()) for r in sample]))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

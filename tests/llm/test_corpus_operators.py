@@ -223,6 +223,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert found[1]["html"] == rows[1][2] and found[3]["payload_bytes"] == len(rows[0][2].encode())
 
 
+def test_dictionary_learns_from_all_parts_of_pages(spark, tmp_path, monkeypatch):
+    """Made-up pages that begin alike; the dictionary is trained on later parts too."""
+    seen = []
+    monkeypatch.setattr(archives, "train_dictionary", lambda records: seen.extend(records) or b"WARC/1.1")
+    html = "<p>start</p>" + "a" * 30_000 + "b" * 30_000
+    pages = archives.resolve_revisits(spark.createDataFrame([(k, "http://a", f"{html}{k}") for k in range(20)] + [(50, None, None)], "page_id long, url string, html string"))
+    archives.write_archives(pages, f"file://{tmp_path}/archives")
+    bodies = [r.partition(b"\r\n\r\n")[2].strip() for r in seen]
+    assert sorted(map(len, bodies)) == [0] + [archives.SAMPLE_CHARS] * 20
+    assert any(b"b" in b for b in bodies) and len(set(bodies)) > 2
+
+
 def test_lattice_sums_over_all_cuts():
     pieces = likelihood.Pieces.__new__(likelihood.Pieces)
     names = [b"a", b"b", b"ab", b"aba", b"\n"]
