@@ -34,8 +34,9 @@ CONTINUED = bytes(range(0x80, 0xC0))
 #: Texts that share one state: one at a time would cost far more to hand over than to compare.
 TOGETHER = 64
 COUNTS = T.StructType([T.StructField("part", T.StringType()), T.StructField("failed", T.IntegerType()), T.StructField("n", T.LongType())])
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: The least ids are kept on disk, not in memory, without reserving space for each partition in advance.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def failures(text: bytes) -> int:
@@ -126,12 +127,14 @@ def count_failures(documents: DataFrame, labels: DataFrame, root: str, groups: i
     def add(batch: DataFrame, batch_id: int) -> None:
         table.write(batch.groupBy("part", "failed").agg(F.sum("n").alias("n")), batch_id)
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)  # keeps the least ids on disk, not in memory
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = changes.writeStream.foreachBatch(add).option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).start()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     return table.read(spark).groupBy("part", "failed").agg(F.sum("n").alias("n")).where("n <> 0")
 
