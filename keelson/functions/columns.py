@@ -29,6 +29,12 @@ def is_present(c) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def within(c, low: float, high: float) -> Column:
+    """The value where it lies in [low, high]; null otherwise, for NaN too (it compares above every number)."""
+    c = as_col(c)
+    return F.when(c.between(low, high), c)
+
+
 def zero_if_missing(c) -> Column:
     """Null and NaN become 0.0."""
     c = as_col(c)

@@ -365,6 +365,38 @@ SELECT vessel_code, month, bank, sensor, n_values, middle, round(middle - median
        round(max(middle) OVER siblings - min(middle) OVER siblings, 6)
 FROM sensors WINDOW siblings AS (PARTITION BY vessel_code, month, bank)"""
 
+# Each row's speed, filled within its voyage, times the hours to the voyage's next row.
+VOYAGE_REPORT_SQL = f"""
+WITH readings AS (
+  SELECT vessel_code, datetime, CASE WHEN speed_overground BETWEEN 0 AND 28 THEN speed_overground END AS speed,
+         CASE WHEN "foVolConsumption" BETWEEN 0 AND 150 THEN "foVolConsumption" END AS fuel,
+         coalesce(epoch_us(datetime) - epoch_us(lag(datetime) OVER (PARTITION BY vessel_code ORDER BY datetime)) > 6 * 3600000000, true) AS begins
+  FROM ({aligned(channels=ENGINE + VOYAGE_KEPT)})
+), voyages AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY vessel_code ORDER BY datetime) AS voyage FROM readings
+), filled AS (
+  SELECT *, coalesce(last_value(speed IGNORE NULLS) OVER (v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                     first_value(speed IGNORE NULLS) OVER (v ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS held,
+         (epoch_us(lead(datetime) OVER v) - epoch_us(datetime)) / 3600000000.0 AS hours
+  FROM voyages WINDOW v AS (PARTITION BY vessel_code, voyage ORDER BY datetime)
+)
+SELECT vessel_code, min(datetime) AS start_time, max(datetime) AS end_time, count(*) AS n_rows,
+       sum(held * coalesce(hours, 0)) AS distance_nm, avg(speed) AS mean_speed, avg(fuel) AS mean_fuel
+FROM filled GROUP BY vessel_code, voyage
+"""
+
+
+def _hourly(feed: str, channels, count: str) -> str:
+    latest = ", ".join(f"arg_max({q(c)}, datetime) FILTER (WHERE NOT isnan({q(c)})) AS {q(c)}" for c in channels)
+    return f"SELECT vessel_code, epoch_us(datetime) // 3600000000 AS hour, count(*) AS {count}, {latest} FROM ({feed}) GROUP BY ALL"
+
+
+RESAMPLE_HOURLY_SQL = f"""
+SELECT vessel_code, to_timestamp(hour * 3600) AS hour, coalesce(engine_rows, 0) AS engine_rows, coalesce(voyage_rows, 0) AS voyage_rows,
+       {channel_map(ENGINE + VOYAGE_KEPT)}
+FROM ({_hourly(clean_engine(), ENGINE, "engine_rows")}) FULL JOIN ({_hourly(clean_voyage(), VOYAGE_KEPT, "voyage_rows")}) USING (vessel_code, hour)
+"""
+
 BY_QUERY = {
     "scan_engine_feed": SCAN_ENGINE_FEED_SQL,
     "scan_voyage_feed": SCAN_VOYAGE_FEED_SQL,
@@ -397,6 +429,8 @@ BY_QUERY = {
     "regression_rmse": REGRESSION_RMSE_SQL,
     "alignment_coverage": ALIGNMENT_COVERAGE_SQL,
     "reading_gaps": READING_GAPS_SQL,
+    "voyage_report": VOYAGE_REPORT_SQL,
+    "resample_hourly": RESAMPLE_HOURLY_SQL,
     "speed_power_curve": SPEED_POWER_CURVE_SQL,
     "sensor_drift": SENSOR_DRIFT_SQL,
     "range_violations": RANGE_VIOLATIONS_SQL,
