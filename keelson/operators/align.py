@@ -54,6 +54,11 @@ def union_fleet(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), list(frames))
 
 
+def labelled(df: DataFrame, label: str = fleet.LABEL, low: float = 0.0, high: float = 28.0) -> DataFrame:
+    """Rows whose label was measured: present and within [low, high] (a log that has no speed sends -1 or 102.3)."""
+    return df.where(F.col(label).between(low, high))
+
+
 def underway(df: DataFrame, label: str = fleet.LABEL, threshold: float = 10.0) -> DataFrame:
     """Rows where the vessel is under way: the label strictly above ``threshold``.
 

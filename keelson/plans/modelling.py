@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson import fleet
 from keelson.functions.columns import with_channel_map
-from keelson.operators.align import underway
+from keelson.operators.align import labelled, underway
+from keelson.operators.anomalies import unusual_residuals
 from keelson.operators.clean import zero_fill
 from keelson.operators.evaluate import rmse, squared_error
 from keelson.operators.regression import GBT_PARAMS, PREDICTION, SpeedModel, assemble_features, fit_speed_model
@@ -17,14 +20,23 @@ from keelson.sources.predictions import write_predictions
 from keelson.sources.workspace import materialize, scratch_path, stable_path
 
 
+#: Readings from here on test a model that has learned from all earlier ones.
+BACKTEST_START = dt.datetime(2017, 7, 1, tzinfo=dt.timezone.utc)
+
+
 def model_path(spark: SparkSession, data_dir: str, name: str = "speed-model") -> str:
     """The model folder for one data folder; later runs find it again."""
     return stable_path(spark, name, data_dir)
 
 
-def train_speed_model(spark: SparkSession, data_dir: str, path: str | None = None):
-    """Fit on the zero-filled training table, save model and spec, return (model, rows)."""
-    rows = materialize(zero_fill(training_rows(spark, data_dir)), "training-rows")
+def train_speed_model(spark: SparkSession, data_dir: str, path: str | None = None, vessels=fleet.TRAINING_VESSELS,
+                      period: bool | tuple = True, labelled_only: bool = False):
+    """Fit on the zero-filled readings of ``vessels`` in ``period``, save model and spec, return (model, rows).
+
+    A missing speed counts as 0, as any missing channel does; with ``labelled_only`` such rows are left out.
+    """
+    rows = training_rows(spark, data_dir, vessels, period)
+    rows = materialize(zero_fill(labelled(rows) if labelled_only else rows), "training-rows")
     model = fit_speed_model(rows)
     model.save(spark, path or model_path(spark, data_dir))
     return model, rows
@@ -46,16 +58,23 @@ def _metrics(split: str, scored: DataFrame) -> DataFrame:
         F.lit(split).alias("split"), F.col("n_rows").cast("long"), "rmse")
 
 
-def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the training vessels, save the model, report training RMSE under split 'train'."""
-    model, rows = train_speed_model(spark, data_dir)
+def train_job(spark: SparkSession, data_dir: str, **choice) -> DataFrame:
+    """Fit on the training vessels, save the model, report training RMSE under split 'train'.
+
+    ``choice`` may name other vessels, another period, a model folder and whether rows without a
+    speed are left out (see :func:`train_speed_model`).
+    """
+    model, rows = train_speed_model(spark, data_dir, **choice)
     return _metrics("train", model.transform(rows))
 
 
-def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the scored vessel's zero-filled aligned rows and write them as Parquet."""
-    model = saved_model(spark, data_dir)
-    scored = model.transform(zero_fill(scoring_rows(spark, data_dir)))
+def score_job(spark: SparkSession, data_dir: str, path: str | None = None, vessels=fleet.SCORED_VESSELS, period: bool | tuple = True) -> DataFrame:
+    """Score the zero-filled readings of ``vessels`` in ``period`` and write them as Parquet.
+
+    The model is the one saved under ``path``, by default that of the training job.
+    """
+    model = SpeedModel.load(spark, path) if path else saved_model(spark, data_dir)
+    scored = model.transform(zero_fill(scoring_rows(spark, data_dir, vessels, period)))
     return write_predictions(scored, scratch_path(spark, "predictions"))
 
 
@@ -153,3 +172,31 @@ def train_job_underway(spark: SparkSession, data_dir: str) -> DataFrame:
     model.save(spark, model_path(spark, data_dir, "speed-model-underway"))
     return _metrics("train_underway", model.transform(rows))
 
+
+def monthly_backtest(spark: SparkSession, data_dir: str, start: dt.datetime = BACKTEST_START) -> DataFrame:
+    """The error of a model that knows all readings before ``start``, for each later month (of UTC).
+
+    Rising errors tell when to train again.  Rows without a measured speed are left out, in training and
+    testing.  ``baseline_rmse`` is the error of always predicting the mean speed of the training rows; without
+    any of these, both errors are null.
+    """
+    features = fleet.model_features()
+    rows = materialize(zero_fill(labelled(aligned_table(spark, data_dir)), features), "backtest-rows")
+    earlier, later = (rows.where(c) for c in (F.col(fleet.TIME) < F.lit(start), F.col(fleet.TIME) >= F.lit(start)))
+    mean = earlier.agg(F.avg(fleet.LABEL)).first()[0]
+    scored = later.withColumn(PREDICTION, F.lit(None).cast("double")) if mean is None else fit_speed_model(earlier).transform(later)
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(fleet.TIME) / 86_400).cast("int")), "month")
+    return scored.withColumn("mean", F.lit(mean).cast("double")).groupBy(month.alias("month")).agg(
+        F.count("*").alias("n_rows"), F.sqrt(F.avg(squared_error(fleet.LABEL, PREDICTION))).alias("rmse"),
+        F.sqrt(F.avg(squared_error(fleet.LABEL, "mean"))).alias("baseline_rmse"))
+
+
+def detect_speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of all vessels with the speed that the saved model expects, and whether theirs is unusual for the vessel.
+
+    The flagged ones are also written as Parquet, for whoever looks into them.
+    """
+    scored = saved_model(spark, data_dir).transform(labelled(aligned_table(spark, data_dir)))
+    judged = unusual_residuals(materialize(scored, "scored-readings"))
+    write_predictions(judged.where("is_anomaly"), scratch_path(spark, "speed-anomalies"))
+    return judged

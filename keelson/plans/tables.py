@@ -30,18 +30,19 @@ from keelson.sources.workspace import scratch_path
 KEY = list(fleet.KEY)
 
 
-def clean_feed(df: DataFrame, vessels=None, exclude: bool = False, period: bool = True,
+def clean_feed(df: DataFrame, vessels=None, exclude: bool = False, period: bool | tuple = True,
                cluster_by=None, order=None, ranged: bool = False) -> DataFrame:
     """Null keys dropped, optional vessel filter and analysis period, one row per key.
 
     Of rows sharing a key, the least by the remaining columns in table order
-    survives (null lowest, NaN highest).
+    survives (null lowest, NaN highest).  ``period`` is a (start, end) pair of times,
+    both excluded, or says whether the fleet's analysis period applies.
     """
     df = drop_null_keys(df, KEY)
     if vessels is not None:
         df = for_vessels(df, vessels, exclude=exclude)
     if period:
-        df = within_period(df)
+        df = within_period(df) if period is True else within_period(df, *period)
     return keep_least(df, KEY, order=order, cluster_by=cluster_by, ranged=ranged)
 
 
@@ -54,7 +55,7 @@ def clean_voyage(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 
 def aligned_table(spark: SparkSession, data_dir: str, vessels=None, exclude: bool = False,
-                  period: bool = True, prune: bool = True) -> DataFrame:
+                  period: bool | tuple = True, prune: bool = True) -> DataFrame:
     """Deduplicated engine and voyage rows joined on (vessel, time), voyage rpm/power dropped.
 
     Both sides are deduplicated on the same long-typed key, so the join reuses
@@ -67,12 +68,12 @@ def aligned_table(spark: SparkSession, data_dir: str, vessels=None, exclude: boo
     return prune_channels(joined) if prune else joined
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aligned_table(spark, data_dir, vessels=fleet.TRAINING_VESSELS)
+def training_rows(spark: SparkSession, data_dir: str, vessels=fleet.TRAINING_VESSELS, period: bool | tuple = True) -> DataFrame:
+    return aligned_table(spark, data_dir, vessels=vessels, period=period)
 
 
-def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aligned_table(spark, data_dir, vessels=fleet.SCORED_VESSELS)
+def scoring_rows(spark: SparkSession, data_dir: str, vessels=fleet.SCORED_VESSELS, period: bool | tuple = True) -> DataFrame:
+    return aligned_table(spark, data_dir, vessels=vessels, period=period)
 
 
 # Queries: wide rows are returned with their channels packed into one name -> value map.
