@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from keelson.llm.graphs import connected
-from keelson.llm.texts import mix, runs
+from keelson.llm.texts import mix, runs, small_batches
 from keelson.sources.workspace import materialize
 
 DENSE = 7  # texts of up to 2^7 characters keep every step
@@ -116,6 +116,7 @@ def fingerprint(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     A null text counts as empty.  All other columns stay; equal texts get equal fingerprints.
     """
+    small_batches(docs.sparkSession, 16)  # texts are walked side by side: the fewer, the slower
     rest = [f for f in docs.schema.fields if f.name not in texts]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + [f"`{c}` string" for c in texts.values()])
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 RUN_BYTES = 1 << 19
 BITMAP_BITS = 24
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -26,6 +27,15 @@ def remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
 
 
+def small_batches(spark: SparkSession, megabytes: int = 8) -> None:
+    """From now on, let the session hand rows to Python so many MB at a time, not 64, unless it has a setting of its own.
+
+    The Python workers of an executor then need little memory beside its heap.
+    """
+    if BATCH_BYTES not in spark.conf.getAll:
+        spark.conf.set(BATCH_BYTES, f"{megabytes}m")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and the offsets of its rows; a null is empty."""
     column = column.fill_null("").cast(pa.large_string())
