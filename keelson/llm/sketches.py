@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.graphs import connected
 from keelson.llm.shingles import open_tokens, possible_pairs
-from keelson.llm.texts import bitmap_of, in_bitmap, mix
+from keelson.llm.texts import bitmap_of, in_bitmap, mix, small_batches
 from keelson.sources.workspace import materialize
 
 WORDS = 3
@@ -70,21 +70,20 @@ def digest_of(values: np.ndarray) -> int:
     return int(mix(np.array([mix(values).sum(dtype=np.uint64) + np.uint64(len(values))]))[0].view(np.int64))
 
 
-def all_sets(batch: pa.RecordBatch, column: int = 0) -> Iterator[np.ndarray]:
-    numbers = WordNumbers()
-    for text in batch.column(column).cast(pa.binary()):
-        yield shingle_values(text.as_py() or b"", numbers)
-
-
 def different_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """(digest, values) of the sets of a batch that have any, equal ones once."""
-    seen = set()
-    for values in all_sets(batch):
+    """(digest, values) of the sets of a batch that have any, equal ones once; texts are its last column."""
+    numbers, seen = WordNumbers(), set()
+    for text in batch.column(batch.num_columns - 1).cast(pa.binary()):
+        values = shingle_values(text.as_py() or b"", numbers)
         if len(values) and (digest := digest_of(values)) not in seen:
             seen.add(digest)
             yield digest, values
 
 
+def text_name(text: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), signed=True)
+
+
 def frequent_values(docs: DataFrame, least: int = FREQUENT, most: int = MOST_FREQUENT) -> np.ndarray:
     """The values in the most sets, rarest first, at most ``most``.
 
@@ -127,19 +126,31 @@ def kept_values(values: np.ndarray, known: np.ndarray, rank: np.ndarray, percent
 
 
 def sketches(docs: DataFrame, frequent: np.ndarray, percent: int = PERCENT) -> DataFrame:
-    """(digest, size, kept, sketch) of every different set: its kept values in order, and its least 64 as bytes."""
+    """(doc_id, n_shingles, digest, text, kept, sketch) of every row: its set's size and digest and a name of its text.
+
+    ``kept`` are the set's kept values in order, ``sketch`` its least 64 as bytes.  Where an equal set has just
+    come before, these two are null.
+    """
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))  # at most MOST_FREQUENT values
+    names = ["doc_id", "n_shingles", "digest", "text", "kept", "sketch"]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
         for batch in batches:
-            rows = [(digest, len(values), kept_values(values, known, rank, percent).view(np.int64), values[:SKETCH].tobytes()) for digest, values in different_sets(batch)]
-            digests, sizes, kept, least = zip(*rows) if rows else ([],) * 4
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)], dtype=np.int32), pa.array(np.concatenate(kept) if rows else [], pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(least, pa.binary())], names=["digest", "size", "kept", "sketch"])
+            numbers, seen, rows = WordNumbers(), set(), []
+            for text in batch.column(1).cast(pa.binary()):
+                text = text.as_py() or b""
+                values = shingle_values(text, numbers)
+                digest = digest_of(values)
+                new = len(values) > 0 and digest not in seen
+                seen.add(digest)
+                rows.append((len(values), digest, text_name(text), kept_values(values, known, rank, percent).view(np.int64) if new else None, values[:SKETCH].tobytes() if new else None))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))], names=names)
 
-    return docs.select("text").mapInArrow(sketch, "digest long, size long, kept array<long>, sketch binary").dropDuplicates(["digest"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, digest long, text long, kept array<long>, sketch binary")
 
 
 @lru_cache
@@ -180,23 +191,23 @@ def pairs_that(test, pairs: DataFrame, values: DataFrame) -> DataFrame:
             .select("a", "b", "one", "two").mapInArrow(check, "a long, b long"))
 
 
-def full_sets(docs: DataFrame, digests: DataFrame) -> DataFrame:
-    """(digest, values) of the sets in ``digests``; a bitmap of fixed size lets few others pass."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(digests, "digest"))
+def full_sets(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(digest, values) of the sets of the texts named in ``texts``; a bitmap of fixed size lets few others pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(texts, "text"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(digest, values.tobytes()) for digest, values in different_sets(batch) if in_bitmap(shared.value, np.array([digest]))[0]]
-            yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()), pa.array([v for _, v in found], pa.binary())], names=["digest", "values"])
+            names = np.array([text_name(text.as_py() or b"") for text in batch.column(0).cast(pa.binary())], np.int64)
+            found = list(different_sets(batch.filter(pa.array(in_bitmap(shared.value, names)))))
+            yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in found], pa.int64()), pa.array([v.tobytes() for _, v in found], pa.binary())], names=["digest", "values"])
 
     return docs.select("text").mapInArrow(pick, "digest long, values binary").dropDuplicates(["digest"])
 
 
-def linked_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(node, root) for the digests of all sets that links connect with others."""
-    found = materialize(sketches(docs, frequent_values(docs), percent), "sketches")
-    least = found.select("digest", "sketch")
-    lists = found.select("digest", "size", F.size("kept").alias("n"), F.posexplode("kept").alias("depth", "name"))
+def linked_sets(docs: DataFrame, rows: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(node, root) for the digests of all sets that links connect with others; ``rows`` are the documents' sketches."""
+    found = materialize(rows.where("kept is not null").drop("doc_id").dropDuplicates(["digest"]), "different-sets")
+    lists = found.select("digest", F.col("n_shingles").alias("size"), F.size("kept").alias("n"), F.posexplode("kept").alias("depth", "name"))
     several = lists.groupBy("name").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high").select("name")
     lists = materialize(lists.join(several, "name"), "inverted-lists")
     # Edited copies may differ from each other by more than from their original, whose values are shared the most.
@@ -204,9 +215,9 @@ def linked_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     lists = materialize(lists.join(central, "digest").select("name", "digest", "size", "depth", "central"), "inverted-lists")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs_that(lambda one, two: may_be_similar(one, two, percent), pairs, least), "estimated-pairs")
-        sets = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("digest")))
-        return materialize(pairs_that(lambda one, two: are_similar(one, two, percent), pairs, sets), "links")
+        pairs = materialize(pairs_that(lambda one, two: may_be_similar(one, two, percent), pairs, found.select("digest", "sketch")), "estimated-pairs")
+        texts = found.join(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "digest").select("text")
+        return materialize(pairs_that(lambda one, two: are_similar(one, two, percent), pairs, full_sets(docs, texts)), "links")
 
     # First every set is compared with the most central one that it shares a list with, then with all that are still apart.
     heads = lists.groupBy("name").agg(F.min(F.struct((-F.col("central")).alias("place"), "digest")).alias("head"))
@@ -226,14 +237,9 @@ def sketch_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     other columns play no part.
     """
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(len(values), digest_of(values)) for values in all_sets(batch, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([f[k] for f in found], pa.int64()) for k in (0, 1))], names=["doc_id", "n_shingles", "digest"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = materialize(docs.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, digest long"), "set-sizes")
-    roots = linked_sets(docs, percent)
+    small_batches(docs.sparkSession)
+    rows = materialize(sketches(docs, frequent_values(docs), percent), "sketches")
+    roots = linked_sets(docs, rows, percent)
     placed = rows.where("n_shingles > 0").join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = placed.join(least, "root").select("doc_id", "n_shingles", "component_id")
