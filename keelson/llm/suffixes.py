@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, packed, portions, runs
+from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, packed, portions, runs, small_batches
 from keelson.sources.workspace import materialize
 
 LENGTH = 200
@@ -210,6 +210,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     splits a character, its other bytes are in the digest but not in ``text``.  A null text counts as empty
     and stays null.  Columns with the names of the added ones are replaced.
     """
+    small_batches(docs.sparkSession)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
     cuts = materialize(repeated_passages(docs), "passages")
     shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(cuts, "key"))
