@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import decontamination, mixing, shingles, suffixes, toxicity
+from keelson.llm.texts import small_batches
 from keelson.sources.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that score below 0.5; the model learns from the labels of these documents."""
+    small_batches(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return toxicity.score(docs, model).where("toxicity < 0.5").select(docs.columns)
 
