@@ -6,8 +6,8 @@ a busy vessel oversized buckets, so each vessel's width is chosen from its own
 reading count and time span, aiming at ``rows_per_bucket`` rows per bucket.  A
 burst far denser than the vessel's average can still overfill one bucket, so
 buckets holding more than twice the target are cut again at approximate time
-quantiles into ``SPLITS`` sub-buckets.  Bucket ids grow with time within a
-vessel, which is all the windowing needs.
+quantiles, into as many parts as their rows call for.  Bucket ids grow with time
+within a vessel, which is all the windowing needs.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from keelson.operators.joins import attach_small
 
 BUCKET = "_bucket"
 ROWS_PER_BUCKET = 50_000
-SPLITS = 64
 
 
 @dataclass
 class BucketPlan:
     widths: DataFrame   # vessel, _origin, _width, _rows: one row per vessel
     splits: DataFrame   # vessel, _coarse, _cuts: one row per hot bucket
+    parts: int = 1      # parts of the hottest bucket
 
 
 def bucket_widths(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.TIME,
@@ -70,12 +70,19 @@ def plan_buckets(keys: DataFrame, entity: str = fleet.ENTITY, time: str = fleet.
         return BucketPlan(widths, None)
     coarse = _coarse(keys, widths, entity, time)
     counts = coarse.groupBy(entity, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > F.lit(2 * rows_per_bucket)).select(entity, "_coarse")
+    hot = counts.where(F.col("_n") > F.lit(2 * rows_per_bucket)).persist()
+    largest = hot.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return BucketPlan(widths, None)
+    parts = -(-largest // rows_per_bucket)
     hot_rows = attach_small(coarse, hot, on=[entity, "_coarse"], how="inner")
-    probabilities = [i / SPLITS for i in range(1, SPLITS)]
-    splits = hot_rows.groupBy(entity, "_coarse").agg(
-        F.percentile_approx(F.unix_micros(F.col(time)), probabilities, 10_000).alias("_cuts"))
-    return BucketPlan(widths, splits)
+    probabilities = [i / parts for i in range(1, parts)]
+    cuts = F.percentile_approx(F.unix_micros(F.col(time)), probabilities, max(10_000, 10 * parts))
+    # A less crowded bucket takes every second cut, every third and so on.
+    step = F.greatest(F.lit(1), F.floor(F.lit(parts * rows_per_bucket) / F.count(F.lit(1))))
+    splits = hot_rows.groupBy(entity, "_coarse").agg(cuts.alias("_all"), step.alias("_step")).select(
+        entity, "_coarse", F.filter("_all", lambda c, i: (i + 1) % F.col("_step") == 0).alias("_cuts"))
+    return BucketPlan(widths, splits, parts)
 
 
 def assign_buckets(df: DataFrame, plan, entity: str = fleet.ENTITY, time: str = fleet.TIME) -> DataFrame:
@@ -89,6 +96,6 @@ def assign_buckets(df: DataFrame, plan, entity: str = fleet.ENTITY, time: str =
         t = F.unix_micros(F.col(time))
         sub = F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= t)), F.lit(0))
         sub = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(sub)
-    bucket = F.col("_coarse") * F.lit(SPLITS) + sub
+    bucket = F.col("_coarse") * F.lit(plan.parts) + sub
     out = out.withColumn(BUCKET, bucket.cast("long")).drop("_coarse")
     return out.drop("_cuts") if "_cuts" in out.columns else out

@@ -65,8 +65,9 @@ def sequence_samples(df: DataFrame, value: str, entity: str = fleet.ENTITY, time
     length-1 rows of each block are copied to the block before, so every window
     is complete inside one block and no task holds more than a block per vessel.
     Statistics come from per-row window counts (weights), not from the exploded
-    windows.  The narrow input is materialised once, since the offsets,
-    statistics and windows all read it.
+    windows, and are summed around each entity's least value, so a large value that
+    hardly varies keeps its precision.  The narrow input is materialised once, since
+    the offsets, statistics and windows all read it.
     """
     if block_rows < length:
         raise ValueError("block_rows must be at least the sequence length")
@@ -82,19 +83,21 @@ def sequence_samples(df: DataFrame, value: str, entity: str = fleet.ENTITY, time
 
     # Number of windows holding each row: starts s in [start, b] with s <= pos <= s + L - 1.
     weight = F.greatest(F.lit(0), F.least(p, F.col("_b")) - F.greatest(first_start, p - F.lit(L - 1)) + 1)
-    v = F.col(value).cast("double")
-    weighted = cells.withColumn("_w", weight.cast("double"))
+    least = series.groupBy(entity).agg(F.min(F.col(value).cast("double")).alias("_least"))
+    v = F.col(value).cast("double") - F.col("_least")
+    weighted = attach_small(cells, least, on=[entity], how="inner").withColumn("_w", weight.cast("double"))
     stats = weighted.where(F.col("_w") > 0).groupBy(entity).agg(
         F.sum("_w").alias("_sw"),
         F.sum(F.col("_w") * v).alias("_swv"),
         F.sum(F.col("_w") * v * v).alias("_swvv"),
         F.min(v).alias("_vmin"),
         F.max(v).alias("_vmax"),
+        F.min("_least").alias("_least"),
     )
     mean = F.col("_swv") / F.col("_sw")
     var = F.greatest(F.col("_swvv") / F.col("_sw") - mean * mean, F.lit(0.0))
     stats = stats.select(
-        entity, mean.alias("_m"),
+        entity, (F.col("_least") + mean).alias("_m"),
         F.when(F.col("_vmin") == F.col("_vmax"), F.lit(0.0)).otherwise(F.sqrt(var)).alias("_s"),
     )
 

@@ -10,9 +10,9 @@ from keelson.functions.columns import with_channel_map
 from keelson.operators.align import within_period
 from keelson.operators.dedup import drop_null_keys
 from keelson.plans.tables import KEY, clean_engine, clean_voyage
-from keelson.sources.curated import first_half_flag, publish, read_curated, upsert
+from keelson.sources.curated import first_half_flag, merge_partitions, publish, read_curated
 from keelson.sources.feeds import engine_feed
-from keelson.sources.workspace import scratch_path
+from keelson.sources.workspace import scratch_path, stable_path
 
 
 def curate(spark: SparkSession, data_dir: str, root: str) -> dict:
@@ -24,8 +24,8 @@ def curate(spark: SparkSession, data_dir: str, root: str) -> dict:
 
 
 def curate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate both feeds and return the curated engine table read back."""
-    paths = curate(spark, data_dir, scratch_path(spark, "curated"))
+    """Curate both feeds, in place of what an earlier run made of them, and return the curated engine table."""
+    paths = curate(spark, data_dir, stable_path(spark, "curated", data_dir))
     return with_channel_map(read_curated(spark, paths["engine"], fleet.ENGINE_SCHEMA), KEY)
 
 
@@ -38,6 +38,6 @@ def incremental_merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = raw.where(F.col("_first") == F.lit(first)).select(*fleet.ENGINE_SCHEMA.fieldNames())
         return within_period(drop_null_keys(rows, KEY))
 
-    upsert(spark, path, batch(True), fleet.ENGINE_SCHEMA)
-    merged = upsert(spark, path, batch(False), fleet.ENGINE_SCHEMA)
+    merge_partitions(spark, path, batch(True), fleet.ENGINE_SCHEMA)
+    merged = merge_partitions(spark, path, batch(False), fleet.ENGINE_SCHEMA)
     return with_channel_map(merged, KEY)

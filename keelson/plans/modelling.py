@@ -22,6 +22,8 @@ from keelson.sources.workspace import materialize, scratch_path, stable_path
 
 #: Readings from here on test a model that has learned from all earlier ones.
 BACKTEST_START = dt.datetime(2017, 7, 1, tzinfo=dt.timezone.utc)
+#: What the current model knows ends at the first, what the new one knows at the second.
+RETRAINING = (dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc))
 
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "speed-model") -> str:
@@ -200,3 +202,30 @@ def detect_speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = unusual_residuals(materialize(scored, "scored-readings"))
     write_predictions(judged.where("is_anomaly"), scratch_path(spark, "speed-anomalies"))
     return judged
+
+
+def retrain_job(spark: SparkSession, data_dir: str, path: str | None = None, vessels=None, period: bool | tuple = True,
+                known: dt.datetime = RETRAINING[0], latest: dt.datetime = RETRAINING[1]) -> DataFrame:
+    """Train again with the readings since ``known``, and keep the new model only if it predicts those from ``latest`` on better.
+
+    The current model has learned from the readings before ``known``, the new one from all before
+    ``latest``; both are tested on the rest.  Rows without a measured speed are left out.  The better
+    model is the one that the folder ``path`` holds in the end; without a current one the new is saved,
+    and without any training rows the folder stays as it is.
+    """
+    path = path or model_path(spark, data_dir, "speed-model-retrained")
+    rows = materialize(zero_fill(labelled(aligned_table(spark, data_dir, vessels=vessels, period=period)), fleet.model_features()), "retraining-rows")
+    test = rows.where(F.col(fleet.TIME) >= F.lit(latest))
+    n_test, report, best = test.count(), [], None
+    for name, end in (("current", known), ("new", latest)):
+        train = rows.where(F.col(fleet.TIME) < F.lit(end))
+        n_train, error = train.count(), None
+        if n_train:
+            model = fit_speed_model(train)
+            error = rmse(model.transform(test), fleet.LABEL, PREDICTION).first()["rmse"] if n_test else None
+            if best is None or (error is not None and error < best[1]):
+                model.save(spark, path)
+                best = name, error
+        report.append((name, n_train, n_test, error))
+    return spark.createDataFrame([(*r, best is not None and r[0] == best[0]) for r in report],
+                                 "model string, n_train long, n_test long, rmse double, saved boolean")

@@ -397,7 +397,33 @@ SELECT vessel_code, to_timestamp(hour * 3600) AS hour, coalesce(engine_rows, 0)
 FROM ({_hourly(clean_engine(), ENGINE, "engine_rows")}) FULL JOIN ({_hourly(clean_voyage(), VOYAGE_KEPT, "voyage_rows")}) USING (vessel_code, hour)
 """
 
+ALIGN_FEEDS_NEAREST_SQL = f"""
+WITH e AS (SELECT vessel_code, datetime, {cols(ENGINE)} FROM engine_readings WHERE {KEY_PRESENT} {least_row(ENGINE)}),
+v AS (SELECT vessel_code AS vessel, datetime AS voyage_datetime, {cols(VOYAGE_KEPT)} FROM ({clean_voyage(period=False)}))
+SELECT vessel_code, datetime, voyage_datetime, {channel_map(ENGINE + VOYAGE_KEPT)}
+FROM e JOIN v ON vessel = vessel_code AND voyage_datetime BETWEEN datetime - INTERVAL 10 MINUTE AND datetime + INTERVAL 10 MINUTE
+QUALIFY row_number() OVER (PARTITION BY vessel_code, datetime ORDER BY abs(epoch_us(voyage_datetime) - epoch_us(datetime)), voyage_datetime) = 1"""
+
+FROZEN_CHANNELS_SQL = f"""
+WITH cells AS (SELECT * FROM (UNPIVOT ({clean_engine()}) ON {cols(ENGINE)} INTO NAME channel VALUE value) WHERE NOT isnan(value)),
+marked AS (SELECT *, coalesce(value <> lag(value) OVER (PARTITION BY vessel_code, channel ORDER BY datetime), true) AS fresh FROM cells),
+numbered AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY vessel_code, channel ORDER BY datetime) AS stretch FROM marked),
+stretches AS (SELECT vessel_code, channel, count(*) AS n, min(datetime) AS first_time, max(datetime) AS last_time, any_value(value) + 0.0 AS value
+              FROM numbered GROUP BY vessel_code, channel, stretch)
+SELECT vessel_code, channel, CAST(sum(n) OVER (PARTITION BY vessel_code, channel) AS BIGINT), n, first_time, last_time, value
+FROM stretches QUALIFY row_number() OVER (PARTITION BY vessel_code, channel ORDER BY n DESC, first_time) = 1"""
+
+REDUNDANT_CHANNELS_SQL = f"""
+WITH cells AS (SELECT * FROM (UNPIVOT (SELECT vessel_code, datetime, {cols(FEATURES)} FROM ({aligned()})) ON {cols(FEATURES)} INTO NAME channel VALUE value)
+               WHERE isfinite(value) AND value NOT IN (-1, 9999, 65535))
+SELECT a.channel, b.channel, count(*), corr(a.value, b.value)
+FROM cells a JOIN cells b ON a.vessel_code = b.vessel_code AND a.datetime = b.datetime AND a.channel < b.channel
+GROUP BY 1, 2 HAVING count(*) > 1 AND min(a.value) < max(a.value) AND min(b.value) < max(b.value) AND abs(corr(a.value, b.value)) >= 0.95"""
+
 BY_QUERY = {
+    "align_feeds_nearest": ALIGN_FEEDS_NEAREST_SQL,
+    "frozen_channels": FROZEN_CHANNELS_SQL,
+    "redundant_channels": REDUNDANT_CHANNELS_SQL,
     "scan_engine_feed": SCAN_ENGINE_FEED_SQL,
     "scan_voyage_feed": SCAN_VOYAGE_FEED_SQL,
     "time_window": TIME_WINDOW_SQL,

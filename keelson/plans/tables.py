@@ -18,14 +18,11 @@ from keelson.operators.align import (
     for_vessels,
     prune_channels,
     underway,
-    union_fleet,
     within_period,
 )
 from keelson.operators.clean import zero_fill
 from keelson.operators.dedup import drop_null_keys, keep_least
 from keelson.sources.feeds import engine_feed, voyage_feed
-from keelson.sources.fleet_tables import read_per_vessel, write_per_vessel
-from keelson.sources.workspace import scratch_path
 
 KEY = list(fleet.KEY)
 
@@ -139,16 +136,13 @@ def underway_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_fleet_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-vessel engine tables stacked by column name, every row kept.
+    """All vessels' engine tables as one, every row of a known vessel kept.
 
-    The feed is split into one table per vessel by a partitioned write (the layout
-    vessels deliver their files in), and the per-vessel tables are stacked by name
-    in one multi-path read.
+    The feed arrives stacked, so one scan is enough.  Where vessels deliver files of their own,
+    :func:`keelson.sources.fleet_tables.read_per_vessel` stacks them in one scan too.
     """
-    root = scratch_path(spark, "per-vessel-engine")
     engine = engine_feed(spark, data_dir)
-    paths = write_per_vessel(engine.where(engine[fleet.ENTITY].isNotNull()), root)
-    return with_channel_map(union_fleet([read_per_vessel(spark, paths, fleet.ENGINE_SCHEMA)]), KEY)
+    return with_channel_map(engine.where(engine[fleet.ENTITY].isNotNull()), KEY)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson import fleet
 from keelson.operators.dedup import keep_least
+from keelson.operators.joins import attach_small
 from keelson.sources import storage
 
 
@@ -54,6 +56,35 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, schema, key=fleet.K
     return read_curated(spark, path, schema)
 
 
+def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, schema, key=fleet.KEY) -> DataFrame:
+    """Merge ``batch`` into the table at ``path`` (created when missing), rewriting only the vessels' months it touches.
+
+    For tables too large to write anew with every delivery, as :func:`upsert` does.  Of batch rows that share
+    a key the least survives.  Each touched folder is replaced once all new rows are written; a merge
+    that breaks off between two folders is completed by merging the same batch again.
+    """
+    vessel, time = key
+    batch = keep_least(batch, key, order=[c for c in schema.fieldNames() if c not in key]).select(*schema.fieldNames()).withColumns(_folders(vessel, time))
+    if storage.exists(spark, path):
+        months = batch.agg(F.min("_month"), F.max("_month")).first()
+        stored = _read_folders(spark, path, schema).where(F.col("_month").between(*months))
+        touched = batch.select("_vessel", "_month").distinct()
+        batch = merge_by_key(attach_small(stored, touched, on=["_vessel", "_month"], how="left_semi").select(*batch.columns), batch, key)
+    (batch.repartitionByRange(*key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_vessel", "_month").parquet(path))
+    return _read_folders(spark, path, schema).select(*schema.fieldNames())
+
+
+def _folders(vessel: str, time: str) -> dict:
+    """The vessel and the month (of UTC, such as 201702) whose folder holds a row."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+    return {"_vessel": F.col(vessel), "_month": F.year(day) * 100 + F.month(day)}
+
+
+def _read_folders(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("_vessel", T.LongType()), T.StructField("_month", T.IntegerType())])).parquet(path)
+
+
 def first_half_flag(df: DataFrame, order=("_file", "_row")) -> DataFrame:
     """Mark rows in the first floor(n/2) positions of file order (``_first`` true).
 

@@ -120,3 +120,16 @@ def test_one_bucket_matches_bruteforce(spark):
     got = {(r.vessel_code, r.datetime.replace(tzinfo=timezone.utc) if r.datetime.tzinfo is None else r.datetime): r.a
            for r in gap_fill(df, ["a"], rows_per_bucket=10_000).collect()}
     assert got == brute_fill(rows)
+
+
+def test_samples_of_a_large_value_that_hardly_varies(spark):
+    rng = random.Random(6)
+    values = [25_000 + rng.gauss(0, 0.001) for _ in range(200)]
+    df = spark.createDataFrame([(1, T0 + timedelta(minutes=i), v) for i, v in enumerate(values)], "vessel_code long, datetime timestamp, v double")
+    got = sorted((r.start_time, r.y) for r in sequence_samples(df, "v", length=10, block_rows=50, rows_per_bucket=40).collect())
+    windows, m, s = brute_sequences(values, 10, 0, None)
+    shifted = [v - 25_000 for w in windows for v in w]
+    mean = math.fsum(shifted) / len(shifted)
+    s = math.sqrt(math.fsum((v - mean) ** 2 for v in shifted) / len(shifted))
+    assert len(got) == len(windows)
+    assert all(abs(y - (w[-1] - 25_000 - mean) / s) < 1e-3 * max(1.0, abs(y)) for (_, y), w in zip(got, windows))

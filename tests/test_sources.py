@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from keelson import fleet
-from keelson.sources.curated import merge_by_key, publish, read_curated, upsert
+from keelson.sources.curated import merge_by_key, merge_partitions, publish, read_curated, upsert
 from keelson.sources.fleet_tables import read_per_vessel, write_per_vessel
 
 T = datetime(2017, 1, 1, tzinfo=timezone.utc)
@@ -47,6 +47,26 @@ def test_upsert_leaves_few_files_and_the_earlier_version(spark, tmp_path):
     assert len(list((tmp_path / "curated" / versions[1]).glob("*/*.parquet"))) <= 6 + 8
 
 
+def test_merging_rewrites_only_the_months_it_touches(spark, tmp_path):
+    path = str(tmp_path / "readings")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stored = [(v, T + timedelta(days=d), 1.0) for v in (5, 6) for d in range(0, 90, 10)]
+    merge_partitions(spark, path, spark.createDataFrame(stored, SCHEMA), schema)
+
+    def files():
+        return {str(f.relative_to(path)) for f in (tmp_path / "readings").glob("*/*/*.parquet")}
+
+    before = files()
+    batch = [(5, T + timedelta(days=40), 2.0), (5, T + timedelta(days=41), 3.0), (5, T + timedelta(days=41), 4.0), (7, T, 5.0)]
+    want = {(v, t): a for v, t, a in stored} | {(5, T + timedelta(days=40)): 2.0, (5, T + timedelta(days=41)): 3.0, (7, T): 5.0}
+    for _ in range(2):
+        merged = merge_partitions(spark, path, spark.createDataFrame(batch, SCHEMA), schema)
+        got = [((r.vessel_code, r.at), r.a) for r in merged.withColumn("at", F.unix_seconds("datetime")).collect()]
+        assert len(got) == len(want) and dict(got) == {(v, int(t.timestamp())): a for (v, t), a in want.items()}
+    assert {f.rsplit("/", 1)[0] for f in before - files()} == {"_vessel=5/_month=201702"}
+    assert merge_partitions(spark, path, spark.createDataFrame([], SCHEMA), schema).count() == len(want)
+
+
 def test_merge_replaces_and_inserts_and_is_idempotent(spark):
     stored = spark.createDataFrame([(5, T, 1.0), (6, T, 2.0)], SCHEMA)
     batch = spark.createDataFrame([(6, T, 9.0), (7, T, 3.0)], SCHEMA)

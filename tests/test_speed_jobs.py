@@ -14,6 +14,7 @@ from keelson import fleet
 from keelson.operators.align import labelled
 from keelson.operators.anomalies import unusual_residuals
 from keelson.operators.clean import zero_fill
+from keelson.operators.regression import SpeedModel
 from keelson.plans import cleaned, modelling
 from keelson.plans.tables import aligned_table, scoring_rows, training_rows
 
@@ -66,6 +67,24 @@ def test_backtest_beats_the_mean(spark, folder):
     assert model < mean
 
 
+def test_only_a_better_model_replaces_the_current_one(spark, folder, tmp_path):
+    path = f"{tmp_path}/model"
+    current, new = modelling.retrain_job(spark, folder, path).collect()
+    rows = labelled(aligned_table(spark, folder))
+    known, latest = map(F.lit, modelling.RETRAINING)
+    test = rows.where(F.col("datetime") >= latest)
+    assert (current.n_train, new.n_train) == (rows.where(F.col("datetime") < known).count(), rows.where(F.col("datetime") < latest).count())
+    assert current.n_test == new.n_test == test.count() > 0
+    assert new.rmse < rmse(test.withColumn("predictions", F.lit(0)), rows.where(F.col("datetime") < latest).agg(F.avg(fleet.LABEL)).first()[0])
+    assert (current.saved, new.saved) == (new.rmse >= current.rmse, new.rmse < current.rmse)
+    kept = SpeedModel.load(spark, path)
+    assert kept.features == fleet.model_features() and math.isclose(rmse(kept.transform(test)), min(current.rmse, new.rmse))
+
+    nobody = modelling.retrain_job(spark, folder, path, vessels=[-1]).collect()
+    assert [tuple(r) for r in nobody] == [("current", 0, 0, None, False), ("new", 0, 0, None, False)]
+    assert SpeedModel.load(spark, path).settings == kept.settings
+
+
 def test_cleaned_predictions_depend_on_the_vessels_own_channels_only(spark, folder):
     scored = cleaned.score_job_cleaned(spark, folder)
     raw = scoring_rows(spark, folder)
