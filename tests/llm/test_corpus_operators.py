@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -294,3 +295,24 @@ def test_empty_tables(spark):
     assert language.identify(docs, language.train(docs)).count() == 0
     assert toxicity.score(docs, toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_wrapped_licence_notices_and_mere_mentions(spark):
+    """Well-known notices as files carry them, wrapped at 40 to 80 characters, between lines of made-up text."""
+    notices = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+               "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies.",
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "apache": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+               "either version 3 of the License, or (at your option) any later version.",
+    }
+    granted = [(k, f"The harbour was calm.\n{comment}" + f"\n{comment}".join(textwrap.wrap(text, width)) + "\n\nNobody came.")
+               for k, text in notices.items() for width in (40, 60, 72, 80) for comment in ("", "# ")]
+    mentioned = ["This is not released under the MIT License.", "We talked about the MIT License and the GNU General Public License.", "The library is not licensed under the Apache License, Version 2.0.",
+                 "The harbour is free of charge for any person.", "Which license did they choose?"]
+    texts = [t for _, t in granted] + mentioned
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.family) for r in licences.scan(docs, *licences.train(spark, docs)).where("confirmed").collect()}
+    assert not [texts[d] for d, _ in found if d >= len(granted)]
+    assert [k for d, (k, _) in enumerate(granted) if (d, k) not in found] == []
