@@ -4,7 +4,8 @@ By the q-gram lemma, a copy of an item with at most k edits shares all but k*q o
 its q-grams with it, and all of them lie within k diagonals of each other.  So
 shared q-grams are counted in overlapping diagonal bands, only bands that reach
 the bound are kept, and those are verified by banded alignment.  Texts are
-compared in lower case with every run of other characters as one space.
+compared in lower case, whatever their script, with every run of characters that
+are neither letters nor digits as one space.
 """
 
 from __future__ import annotations
@@ -17,13 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import folded, mix, runs
+from keelson.llm.texts import mix, runs
 
-Q = 8
+Q = 8  # shorter items occur by chance anywhere and match nothing
+SHORT_Q = 5
 EDITS = 0.1
 BLOCK_CHARS = 8 << 20
 TABLE_BITS = 24
 CELLS = 1 << 18
+BANDS = 128  # compared at a time, fewer if items are long
+BAND_CHARS = 1 << 20
+
+
+def lower_letters() -> np.ndarray:
+    """What each character is compared as: letters in lower case, digits as they are, all others as a space."""
+    table = np.arange(0x110000, dtype=np.uint32)
+    table[:0x20000] = [ord(chr(c).lower()[0]) for c in range(0x20000)]  # no capitals lie beyond
+    table[:48] = table[58:65] = table[91:97] = table[123:0xC0] = table[0x2000:0x2070] = 32
+    return table
+
+
+LOWER = lower_letters()
 
 
 def normal(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,10 +46,9 @@ def normal(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Every row ends in a space of its own, so no q-gram that matters crosses rows.
     """
-    codes = np.frombuffer(folded(data).tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    codes = LOWER[np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)]
     heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    plain = np.where(codes < 128, ((codes > 47) & (codes < 58)) | ((codes > 96) & (codes < 123)), (codes > 0xBF) & ((codes < 0x2000) | (codes > 0x206F)))
-    codes = np.where(plain, codes, 32)
+    plain = codes != 32
     first = np.zeros(len(codes) + 1, bool)
     first[heads] = True
     first = first[:-1]
@@ -45,10 +59,10 @@ def normal(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[keep], kept, place - np.repeat(heads[:-1], np.diff(kept))
 
 
-def qgrams(codes: np.ndarray) -> np.ndarray:
-    """A hash of the q characters from each place on; the last q - 1 places have none."""
+def qgrams(codes: np.ndarray, q: int = Q) -> np.ndarray:
+    """A hash of the q characters from each place on, 5 to 8; the last q - 1 places have none."""
     h = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for step, factor in ((1, 0xC2B2AE3D27D4EB4F), (2, 0x165667B19E3779F9), (4, 0xD6E8FEB86659FD93)):
+    for step, factor in ((1, 0xC2B2AE3D27D4EB4F), (2, 0x165667B19E3779F9), (q - 4, 0xD6E8FEB86659FD93)):
         if len(h) <= step:
             return h[:0]
         h = h[:-step] * np.uint64(factor) + h[step:]
@@ -59,6 +73,7 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items: ids, characters, edit budgets, and the places of each distinct q-gram, from its ``first`` on."""
 
+    q: int
     ids: list
     codes: list[np.ndarray]
     budgets: np.ndarray
@@ -69,21 +84,26 @@ class Items:
     place: np.ndarray
 
 
-def index(ids: list, texts: list[str], edits: float = EDITS) -> Items:
-    """Items under ``Q`` characters match nothing; short ones have a budget that leaves them a shared q-gram."""
+def index(ids: list, texts: list[str], edits: float = EDITS, q: int = Q) -> Items:
+    """The items whose copies share q-grams for this q but not for a greater one, up to ``Q``.
+
+    Under ``SHORT_Q`` the budget shrinks instead; with a tenth of the characters edited that is never needed.
+    """
     codes = []
     for _, data, offsets in runs(pa.array(texts, pa.string())):
         c, heads, _ = normal(data, offsets)
         codes += [c[a:b - 1] if b > a and c[b - 1] == 32 else c[a:b] for a, b in zip(heads[:-1], heads[1:])]
-    size = np.array([len(c) for c in codes])
-    budgets = np.maximum(0, np.minimum((edits * size).astype(int), (size - Q) // Q))
-    grams = [qgrams(c) for c in codes]
+    size = np.array([len(c) for c in codes], int)
+    mine = (size >= Q) & (np.clip(size // ((edits * size).astype(int) + 1), SHORT_Q, Q) == q)
+    ids, codes, size = [k for k, m in zip(ids, mine) if m], [c for c, m in zip(codes, mine) if m], size[mine]
+    budgets = np.minimum((edits * size).astype(int), size // q - 1)
+    grams = [qgrams(c, q) for c in codes]
     hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
     item = np.repeat(np.arange(len(codes)), [len(g) for g in grams])
     place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, int)
     order = np.argsort(hashes)
     distinct, first = np.unique(hashes[order], return_index=True)
-    return Items(ids, codes, budgets, size - Q + 1 - Q * budgets, distinct, np.append(first, len(order)), item[order], place[order])
+    return Items(q, ids, codes, budgets, size - q + 1 - q * budgets, distinct, np.append(first, len(order)), item[order], place[order])
 
 
 def align(item: np.ndarray, text: np.ndarray, budget: int, drift: int) -> tuple[int, int, int] | None:
@@ -116,11 +136,40 @@ def align(item: np.ndarray, text: np.ndarray, budget: int, drift: int) -> tuple[
     return (int(cost[c]), int(start[c]), len(item) + c) if cost[c] <= budget else None
 
 
+def near(items: Items, codes: np.ndarray, heads: np.ndarray, row: np.ndarray, item: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each band can hold its item within the budget: ``align`` for many bands at once, without places.
+
+    A band begins at place ``first`` of its row.  All are as wide as the widest, which only lets more pass.
+    """
+    passed = np.zeros(len(row), bool)
+    size, budget = np.array([len(items.codes[k]) for k in item]), items.budgets[item]
+    wide, longest = 4 * int(budget.max()) + 3, int(size.max())
+    chars = np.full((len(row), longest), -2, np.int64)
+    for k, c in enumerate(item):
+        chars[k, :size[k]] = items.codes[c]
+    place = (heads[row] + first)[:, None] + np.arange(longest + wide)
+    inside = (place >= heads[row][:, None]) & (place < heads[row + 1][:, None])
+    text = np.where(inside, codes[np.clip(place, 0, len(codes) - 1)], -1)
+    column = np.arange(wide, dtype=np.int32)
+    cost, band = np.zeros((len(row), wide), np.int32), np.arange(len(row))
+    for i in range(longest):
+        swap = cost + (text[:, i:i + wide] != chars[:, i:i + 1])
+        np.minimum(swap[:, :-1], cost[:, 1:] + 1, out=swap[:, :-1])
+        cost = np.minimum.accumulate(swap - column, axis=1) + column
+        open_, ended = cost.min(1) <= budget, size == i + 1
+        passed[band[open_ & ended]] = True
+        if not (stay := open_ & ~ended).all():
+            cost, band, text, chars, size, budget = (x[stay] for x in (cost, band, text, chars, size, budget))
+            if not len(band):
+                break
+    return passed
+
+
 def search(items: Items, table: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
     """The leaked items of each row."""
     codes, heads, places = normal(data, offsets)
     found: list[list[dict]] = [[] for _ in range(len(offsets) - 1)]
-    grams = qgrams(codes)
+    grams = qgrams(codes, items.q)
     at = np.flatnonzero(table[grams >> np.uint64(64 - TABLE_BITS)])
     gram = np.minimum(np.searchsorted(items.hashes, grams[at]), max(0, len(items.hashes) - 1))
     known = items.hashes[gram] == grams[at] if len(at) else np.zeros(0, bool)
@@ -147,9 +196,14 @@ def search(items: Items, table: np.ndarray, data: np.ndarray, offsets: np.ndarra
         band = (diagonal // half + shift) // 2 * 2 - shift
         keys.append(np.stack([row, item, band]))
     keys, counts = count_columns(np.concatenate(keys, 1))
-    keep = counts >= items.least[keys[1]]
+    keys = keys[:, counts >= items.least[keys[1]]]
+    keys = keys[:, np.argsort(items.budgets[keys[1]], kind="stable")]
+    first = keys[2] * (items.budgets[keys[1]] + 1) - len(codes) - items.budgets[keys[1]]
+    step = max(1, min(BANDS, BAND_CHARS // max(map(len, items.codes))))
+    close = [near(items, codes, heads, *keys[:2, k:k + step], first[k:k + step]) for k in range(0, len(first), step)]
+    keys = keys[:, np.concatenate(close)] if close else keys
     done: dict[tuple[int, int], int] = {}
-    for r, k, band in keys[:, keep].T.tolist():
+    for r, k, band in sorted(keys.T.tolist()):
         budget = int(items.budgets[k])
         first = band * (budget + 1) - len(codes) - budget
         drift = 4 * budget + 2
@@ -192,7 +246,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> D
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         rows.sort(key=lambda r: (str(r["item_id"]), r["text"]))
-        out = add_leaks(out, index([r["item_id"] for r in rows], [r["text"] for r in rows], edits))
+        for q in range(SHORT_Q, Q + 1):
+            if (found := index([r["item_id"] for r in rows], [r["text"] for r in rows], edits, q)).ids:
+                out = add_leaks(out, found)
     return out
 
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 import textwrap
 from collections import Counter
+from email.parser import BytesParser
 
 import numpy as np
 import pytest
@@ -147,6 +148,41 @@ def test_every_copy_of_an_item_is_found():
         assert [x["start"] for x in leaks[:2]] == starts[:2] and [x["edits"] for x in leaks] == [0, 0, 2]
 
 
+def test_leaks_equal_brute_force(spark):
+    """Made-up items of 8 to 120 characters, and texts with copies that have about a tenth of their characters edited."""
+    rng = random.Random(14)
+    items = [words(rng, 40)[:n].strip() for n in (8, 9, 12, 19, 20, 29, 30, 39, 40, 55, 80, 81, 120)]
+    texts = []
+    for k in range(156):
+        copy = list(items[k % 13])
+        for _ in range(len(copy) // 10 + rng.choice((-1, 0, 0, 1))):
+            at = rng.randrange(len(copy))
+            copy[at] = rng.choice(("", "x", copy[at] + "y"))
+        texts.append(f"{words(rng, 5)} {''.join(copy)} {words(rng, 5)}")
+
+    def edits(item, text):
+        """The least number of edits that turn the item into some part of the text."""
+        costs = [0] * (len(text) + 1)
+        for i, char in enumerate(item):
+            last, costs[0] = costs[0], i + 1
+            for j, other in enumerate(text):
+                last, costs[j + 1] = costs[j + 1], min(last + (char != other), costs[j] + 1, costs[j + 1] + 1)
+        return min(costs)
+
+    want = {(d, k) for d, t in enumerate(texts) for k, item in enumerate(items) if edits(item, t) <= len(item) // 10}
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert 80 < len(want) and {(r["doc_id"], x["item_id"]) for r in found for x in r["leaks"]} == want
+
+
+def test_leaks_in_capitals_of_any_script():
+    """Made-up sentences, in capitals where the item has none."""
+    for item in ("Сколько кораблей стоит в гавани этим утром", "Πόσα πλοία είναι στο λιμάνι σήμερα το πρωί"):
+        data = np.frombuffer(f"a {item.upper()} b".encode(), np.uint8)
+        leaks = decontamination.search(decontamination.index([70], [item]), np.ones(1 << decontamination.TABLE_BITS, bool), data, np.array([0, len(data)]))[0]
+        assert [(x["start"], x["end"]) for x in leaks] == [(2, 2 + len(item))]
+
+
 def test_toxic_words_are_learned_and_located(spark):
     rng = random.Random(4)
     texts = [f"{words(rng, 20)}. {'you zorkish thing' if k % 3 == 0 else words(rng, 3)}. {words(rng, 20)}." for k in range(300)]
@@ -224,6 +260,24 @@ def test_archives_round_trip(spark, tmp_path):
     assert found[1]["html"] == rows[1][2] and found[3]["payload_bytes"] == len(rows[0][2].encode())
 
 
+def test_records_hold_http_responses():
+    """A made-up page, its record taken apart by the standard's rules, without the module's own reader."""
+    html = "<p>é</p>\r\n\r\nmore"
+    digest = hashlib.sha1(html.encode()).hexdigest()
+    page = {"page_id": 4, "url": "http://a", "html": html, "digest": digest, "payload_bytes": len(html.encode()), "refers_to": None}
+    for refers_to, payload in ((None, html.encode()), (2, b"")):
+        data = archives.record({**page, "refers_to": refers_to})
+        head, _, rest = data.partition(b"\r\n\r\n")
+        fields = BytesParser().parsebytes(head.partition(b"\r\n")[2])
+        block = rest[:int(fields["Content-Length"])]
+        assert head.startswith(b"WARC/1.1\r\n") and rest[len(block):] == b"\r\n\r\n"
+        assert fields["Content-Type"] == "application/http; msgtype=response"
+        status, _, message = block.partition(b"\r\n")
+        http_head, _, body = message.partition(b"\r\n\r\n")
+        assert status == b"HTTP/1.1 200 OK" and body == payload
+        assert int(BytesParser().parsebytes(http_head)["Content-Length"]) == len(html.encode())
+
+
 def test_dictionary_learns_from_all_parts_of_pages(spark, tmp_path, monkeypatch):
     """Made-up pages that begin alike; the dictionary is trained on later parts too."""
     seen = []
@@ -231,7 +285,7 @@ def test_dictionary_learns_from_all_parts_of_pages(spark, tmp_path, monkeypatch)
     html = "<p>start</p>" + "a" * 30_000 + "b" * 30_000
     pages = archives.resolve_revisits(spark.createDataFrame([(k, "http://a", f"{html}{k}") for k in range(20)] + [(50, None, None)], "page_id long, url string, html string"))
     archives.write_archives(pages, f"file://{tmp_path}/archives")
-    bodies = [r.partition(b"\r\n\r\n")[2].strip() for r in seen]
+    bodies = [r.split(b"\r\n\r\n", 2)[2].strip() for r in seen]
     assert sorted(map(len, bodies)) == [0] + [archives.SAMPLE_CHARS] * 20
     assert any(b"b" in b for b in bodies) and len(set(bodies)) > 2
 
