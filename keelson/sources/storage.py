@@ -27,3 +27,10 @@ def committed(spark: SparkSession, path: str) -> list[str]:
         return []
     folders = [f.getPath() for f in fs.listStatus(p)]
     return sorted(f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of its file system; one without a scheme lies on Spark's default file system."""
+    fs, p, _ = _fs(spark, path)
+    uri = fs.makeQualified(p).toString()
+    return uri if "://" in uri else uri.replace(":", "://", 1)
