@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.sources.storage import full_uri
 from keelson.sources.workspace import scratch_path
 
 SKIPPABLE = 0x184D2A5D  # magic number of the frame that holds a dictionary
@@ -30,17 +31,18 @@ FILE_BYTES = 64 << 20
 
 
 def record(page: dict) -> bytes:
-    """One WARC record; a revisit has no payload of its own."""
+    """One WARC record: an HTTP response with the html as its payload; a revisit has the response's header only."""
     digest = base64.b32encode(bytes.fromhex(page["digest"])).decode()
     kind = "revisit" if page["refers_to"] is not None else "response"
-    body = b"" if kind == "revisit" else (page["html"] or "").encode()
+    payload = b"" if kind == "revisit" else (page["html"] or "").encode()
+    body = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {page['payload_bytes']}\r\n\r\n".encode() + payload
     url = "".join((page["url"] or "").split())
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, str(page['page_id']))}>",
             "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {url}", f"WARC-Payload-Digest: sha1:{digest}",
             f"X-Page-ID: {'' if page['page_id'] is None else page['page_id']}", f"X-Payload-Length: {page['payload_bytes']}"]
     if kind == "revisit":
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"X-Refers-To-Page-ID: {page['refers_to']}"]
-    head += ["Content-Type: text/html", f"Content-Length: {len(body)}"]
+    head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
@@ -48,7 +50,7 @@ def parse(data: bytes) -> dict:
     """The fields of a record, with its payload's digest computed anew for a response."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    body = rest[:int(fields["Content-Length"])]
+    _, _, body = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == "response" and base64.b32encode(hashlib.sha1(body).digest()).decode() != digest:
         raise ValueError(f"damaged payload of {fields['WARC-Record-ID']}")
@@ -95,9 +97,11 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     name only when complete, and a task that runs twice writes files of other names; the
     returned paths are those of the attempt that counted.
     """
-    sample = (pages.where("refers_to is null").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
-              .withColumn("html", F.substring("html", piece_start(), F.lit(SAMPLE_CHARS))).collect())  # to train the dictionary only
-    shared = pages.sparkSession.sparkContext.broadcast(train_dictionary([record(r.asDict()) for r in sample]))
+    # To train the dictionary only.  Without ``refers_to``, Spark leaves out the search for equal payloads.
+    piece = F.substring("html", piece_start(), F.lit(SAMPLE_CHARS)).alias("html")
+    sample = pages.select("page_id", "url", piece, "digest", "payload_bytes").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES).collect()
+    distinct = {r["digest"]: record({**r.asDict(), "refers_to": None}) for r in sample}
+    shared = pages.sparkSession.sparkContext.broadcast(train_dictionary(list(distinct.values())))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
@@ -173,8 +177,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, then read the archives back: what each page's record says."""
-    folder = scratch_path(spark, "archives")
-    folder = folder if "://" in folder else folder.replace("file:", "file://") if folder.startswith("file:") else f"file://{folder}"
+    folder = full_uri(spark, scratch_path(spark, "archives"))
     pages = resolve_revisits(spark.read.parquet(f"{data_dir}/pages.parquet"))
     write_archives(pages, folder).write.parquet(f"{folder}/index")
     files = spark.read.parquet(f"{folder}/index")
