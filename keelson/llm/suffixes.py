@@ -35,9 +35,17 @@ COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 DEPTH = LENGTH - PERIOD + 1
 ANCHOR = 16
 NAME_BITS = 27
+#: A repeated name sets one bit for each of these, all in its bucket's part of the bitmap.
+MARKS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 SENT_BYTES = 16 << 20
 
 
+def marked_bits(low: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The bits that names set in the part of their bucket, one of 2^``bits``; ``low`` is what follows the bucket in a name."""
+    for factor in MARKS:
+        yield ((low ^ low >> np.uint32(15)) * np.uint32(factor) >> np.uint32(32 - NAME_BITS + bits)).astype(np.int64)
+
+
 class Texts:
     """A run of texts: fingerprints, a key for each row, and how much of a row is left at each byte."""
 
@@ -57,10 +65,18 @@ class Texts:
         return place, self.prints.of(place, place + DEPTH)
 
     def strings(self, rows: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(start, end, least name) of strings that hold all suffixes whose first 200 bytes may occur elsewhere."""
+        """(start, end, least name) of strings that hold all suffixes whose first 200 bytes may occur elsewhere.
+
+        ``repeated`` has a row for each bucket of names.
+        """
         place, name = self.places(rows)
-        bit = (name >> np.uint64(64 - NAME_BITS)).astype(np.int64)
-        place = place[(repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)]
+        bits = len(repeated).bit_length() - 1
+        bucket = (name >> np.uint64(64 - bits)).astype(np.int64)
+        low = (name << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+        again = np.ones(len(place), bool)
+        for bit in marked_bits(low, bits):
+            again &= (repeated[bucket, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1).astype(bool)
+        place = place[again]
         if not len(place):
             return place, place, name[:0]
         # A suffix remains if one of the marked places lies in its first 133 bytes.
@@ -104,7 +120,7 @@ def text_runs(column: pa.Array) -> Iterator[tuple[Texts, np.ndarray, np.ndarray]
 
 
 def repeated_samples(docs: DataFrame) -> np.ndarray:
-    """Sort the names of all sampled suffixes; marks, by their first bits, those that occur more than once."""
+    """Sort the names of all sampled suffixes; a bitmap, with a row for each bucket, marks those that occur more than once."""
     bits = bucket_bits(docs.sparkSession)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,14 +133,15 @@ def repeated_samples(docs: DataFrame) -> np.ndarray:
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         names = np.sort(np.frombuffer(b"".join(group.names), np.uint32))
         marks = np.zeros(1 << (NAME_BITS - bits), bool)
-        marks[names[1:][names[1:] == names[:-1]] >> np.uint32(32 - NAME_BITS + bits)] = True
+        for bit in marked_bits(names[1:][names[1:] == names[:-1]], bits):
+            marks[bit] = True
         return pd.DataFrame({"bucket": [key[0]], "marks": [np.packbits(marks).tobytes()]})
 
     rows = docs.select("text").mapInArrow(name, "bucket int, names binary").groupBy("bucket").applyInPandas(compare, "bucket int, marks binary").collect()
     marks = np.zeros((1 << bits, 1 << (NAME_BITS - bits - 3)), np.uint8)  # 16 MB in all, whatever the corpus
     for row in rows:
         marks[row["bucket"]] = np.frombuffer(row["marks"], np.uint8)
-    return marks.reshape(-1)
+    return marks
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
