@@ -98,8 +98,9 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     returned paths are those of the attempt that counted.
     """
     # To train the dictionary only.  Without ``refers_to``, Spark leaves out the search for equal payloads.
-    piece = F.substring("html", piece_start(), F.lit(SAMPLE_CHARS)).alias("html")
-    sample = pages.select("page_id", "url", piece, "digest", "payload_bytes").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES).collect()
+    piece, place = F.substring("html", piece_start(), F.lit(SAMPLE_CHARS)).alias("html"), F.xxhash64("page_id")
+    last = pages.select(place.alias("place")).orderBy("place").limit(SAMPLE_PAGES).agg(F.max("place")).first()[0]
+    sample = pages.where(place <= F.lit(last)).select("page_id", "url", piece, "digest", "payload_bytes").limit(SAMPLE_PAGES).collect()
     distinct = {r["digest"]: record({**r.asDict(), "refers_to": None}) for r in sample}
     shared = pages.sparkSession.sparkContext.broadcast(train_dictionary(list(distinct.values())))
 
