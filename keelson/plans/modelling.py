@@ -25,6 +25,9 @@ BACKTEST_START = dt.datetime(2017, 7, 1, tzinfo=dt.timezone.utc)
 #: What the current model knows ends at the first, what the new one knows at the second.
 RETRAINING = (dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2017, 10, 1, tzinfo=dt.timezone.utc))
 
+#: Tree depths to choose from.
+DEPTHS = (3, 5, 7)
+
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "speed-model") -> str:
     """The model folder for one data folder; later runs find it again."""
@@ -229,3 +232,32 @@ def retrain_job(spark: SparkSession, data_dir: str, path: str | None = None, ves
         report.append((name, n_train, n_test, error))
     return spark.createDataFrame([(*r, best is not None and r[0] == best[0]) for r in report],
                                  "model string, n_train long, n_test long, rmse double, saved boolean")
+
+
+def tune_speed_model(spark: SparkSession, data_dir: str, path: str | None = None, depths=DEPTHS) -> DataFrame:
+    """Choose the tree depth that predicts unseen vessels best, then train with it on all training vessels and save the model.
+
+    For each depth, each vessel is left out once and predicted by a model of the others.  The depth
+    with the least mean error wins, every vessel counting alike; the smaller one wins ties.  Rows without
+    a measured speed are left out.  With a single vessel nothing can be compared: the errors are
+    null and the usual depth is taken.  Without any rows no model is saved.
+    """
+    rows = materialize(zero_fill(labelled(training_rows(spark, data_dir)), fleet.model_features()), "tuning-rows")
+    sizes = {r["vessel_code"]: r["count"] for r in rows.groupBy("vessel_code").count().collect()}  # a row per training vessel
+    report, means = [], {}
+    for depth in sorted(depths):
+        errors = []
+        for vessel, n_test in sorted(sizes.items()):
+            n_train, error = sum(sizes.values()) - n_test, None
+            if n_train:
+                model = fit_speed_model(rows.where(F.col("vessel_code") != vessel), maxDepth=depth)
+                error = rmse(model.transform(rows.where(F.col("vessel_code") == vessel)), fleet.LABEL, PREDICTION).first()["rmse"]
+                errors.append(error)
+            report.append((depth, vessel, n_train, n_test, error))
+        if errors:
+            means[depth] = sum(errors) / len(errors)
+    chosen = min(means, key=means.get) if means else GBT_PARAMS["maxDepth"]
+    if sizes:
+        fit_speed_model(rows, maxDepth=chosen).save(spark, path or model_path(spark, data_dir, "speed-model-tuned"))
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in report],
+                                 "max_depth long, vessel_code long, n_train long, n_test long, rmse double, chosen boolean")

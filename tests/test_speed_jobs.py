@@ -133,3 +133,16 @@ def test_a_vessels_own_spread_decides(spark):
         assert r.is_anomaly == (vessel == 1 and speed > 18)
     alone = unusual_residuals(spark.createDataFrame([r for r in rows if r[0] == 1], schema)).agg(F.max("score")).first()[0]
     assert math.isclose(alone, max(r.score for r in judged.values() if r.score is not None))
+
+
+def test_tuned_depth_predicts_unseen_vessels_best(spark, folder, tmp_path):
+    found = modelling.tune_speed_model(spark, folder, f"{tmp_path}/tuned", depths=(2, 5)).collect()
+    rows = labelled(training_rows(spark, folder))
+    sizes = {r.vessel_code: r["count"] for r in rows.groupBy("vessel_code").count().collect()}
+    assert {(r.max_depth, r.vessel_code): (r.n_train, r.n_test) for r in found} == {
+        (d, v): (sum(sizes.values()) - n, n) for d in (2, 5) for v, n in sizes.items()}
+    means = {d: statistics.mean(r.rmse for r in found if r.max_depth == d) for d in (2, 5)}
+    best = min(sorted(means), key=means.get)
+    assert all(r.chosen == (r.max_depth == best) for r in found)
+    model = SpeedModel.load(spark, f"{tmp_path}/tuned")
+    assert model.settings["maxDepth"] == best and model.features == fleet.model_features()
