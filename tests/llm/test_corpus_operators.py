@@ -341,6 +341,17 @@ def test_licence_families(spark):
     assert {(r["doc_id"], r["paragraph"], r["family"], r["confirmed"]) for r in found} == {(100, 1, "mit", True), (101, 0, "apache", True)}
 
 
+def test_every_paragraph_is_scored_by_all_its_words(spark):
+    """Paragraphs without a word that weighs much, and without any known word, have a probability too; made-up texts."""
+    docs = spark.createDataFrame([(0, "a to the of"), (1, "Zug zug."), (2, None), (3, ""), (4, "Released under the MIT License.")], "doc_id long, text string")
+    model, accept = licences.train(spark, docs)
+    found = {r.doc_id: r for r in licences.scan(docs, model, 0.0).collect()}
+    assert set(found) == {0, 1, 4}
+    assert found[1].probability < found[4].probability and max(found[0].probability, found[1].probability) < accept
+    pairs = licences.with_features(docs.where("doc_id < 2")).orderBy("doc_id").collect()
+    assert [r.features for r in pairs] == [["a", "to", "the", "of", "a to", "to the", "the of"], ["zug", "zug", "zug zug"]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert shingles.near_duplicate_groups(docs).count() == 0
