@@ -53,12 +53,14 @@ def sensor_drift(df: DataFrame, prefixes=fleet.BANK_PREFIXES, entity: str = flee
     rows have a value for it.  A group is one sensor's month, some 45,000 values at a reading a minute.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
-    cells = F.array(*[F.struct(F.lit(p).alias("bank"), F.lit(c).alias("sensor"), nan_to_null(c).alias("value"))
-                      for p in prefixes for c in bank_members(df.columns, p)])
-    sensors = (df.select(entity, F.trunc(day, "month").alias("month"), F.inline(cells))
-               .groupBy(entity, "month", "bank", "sensor")
+    members = [(p, c) for p in prefixes for c in bank_members(df.columns, p)]
+    # Values travel with the number of their sensor; the names come back once there is a row per sensor and month.
+    names = F.array(*[F.struct(F.lit(p).alias("bank"), F.lit(c).alias("sensor")) for p, c in members])[F.col("_member")]
+    sensors = (df.select(entity, F.trunc(day, "month").alias("month"), F.posexplode(F.array(*[nan_to_null(c) for _, c in members])).alias("_member", "value"))
+               .groupBy(entity, "month", "_member")
                .agg(F.count("value").alias("n_values"), F.median("value").alias("median_value"), F.count(F.lit(1)).alias("n_rows"))
-               .where(F.col("n_values") * 2 >= F.col("n_rows")).drop("n_rows"))
+               .where(F.col("n_values") * 2 >= F.col("n_rows"))
+               .select(entity, "month", names["bank"].alias("bank"), names["sensor"].alias("sensor"), "n_values", "median_value"))
     siblings = Window.partitionBy(entity, "month", "bank")
     value = F.col("median_value")
     return sensors.withColumns({
