@@ -352,6 +352,16 @@ def test_every_paragraph_is_scored_by_all_its_words(spark):
     assert [r.features for r in pairs] == [["a", "to", "the", "of", "a to", "to the", "the of"], ["zug", "zug", "zug zug"]]
 
 
+def test_a_paragraph_goes_through_the_model_once(spark, capsys):
+    """The condition on the probability must not make Spark work it out again for each family; made-up text."""
+    docs = spark.createDataFrame([(0, "Released under the MIT License.")], "doc_id long, text string")
+    model, accept = licences.train(spark, docs)
+    licences.likeliest(licences.with_features(docs.transform(licences.paragraphs)), model).explain()
+    once = capsys.readouterr().out.count("UDF(")
+    licences.scan(docs, model, accept).explain()
+    assert 0 < capsys.readouterr().out.count("UDF(") <= once
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert shingles.near_duplicate_groups(docs).count() == 0
