@@ -8,32 +8,42 @@ on what the one before it left.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import decontamination, mixing, shingles, suffixes, toxicity
 from keelson.llm.texts import small_batches
+from keelson.operators.joins import attach_small
 from keelson.sources.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that score below 0.5; the model learns from the labels of these documents."""
-    small_batches(spark)
+    small_batches(spark, 4)
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return toxicity.score(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
+def with_places(docs: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_line``, which tell the rows of a stored table apart; other rows are stored first."""
+    try:
+        return docs.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_line": F.col("_metadata.row_index")})
+    except AnalysisException:  # not read from files
+        return with_places(materialize(docs, "documents"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates: the one with the least id, or any of those that share it.
 
-    Rows are told apart by a key of their own, so ids may be null or used again; a null id
+    Rows are told apart by their place in the stored table, so ids may be null or used again; a null id
     counts as the greatest.  Documents without words belong to no group and stay.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    rows = with_places(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_line")
     groups = shingles.near_duplicate_groups(rows.select(key.alias("doc_id"), "text"))
-    firsts = groups.where("doc_id._row = component_id._row").select("doc_id._row")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    firsts = groups.where("doc_id._file = component_id._file and doc_id._line = component_id._line").select("doc_id._file", "doc_id._line")
+    return attach_small(rows, firsts, on=["_file", "_line"], how="left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
