@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson import fleet
-from keelson.operators.dedup import keep_least
+from keelson.operators.dedup import keep_least, keep_least_of_repeated
 from keelson.operators.joins import attach_small
 from keelson.sources import storage
 
@@ -38,10 +38,13 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key=fleet.KEY) -> DataFram
 
     ``batch`` must hold one row per key.  Stored rows whose key the batch does not
     touch pass through; the anti join and the union keep every other row whole.
-    Merging the same batch again gives the same table.
+    The keys to replace are found first, from the key columns alone, so that stored
+    rows are not shuffled for a few replacements.  Merging the same batch again
+    gives the same table.
     """
     key = list(key)
-    kept = stored.join(batch.select(*key), on=key, how="left_anti")
+    replaced = stored.select(*key).join(batch.select(*key), on=key, how="left_semi")
+    kept = attach_small(stored, replaced, on=key, how="left_anti").select(*stored.columns)
     return kept.unionByName(batch.select(*stored.columns))
 
 
@@ -64,11 +67,12 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, schema, k
     that breaks off between two folders is completed by merging the same batch again.
     """
     vessel, time = key
-    batch = keep_least(batch, key, order=[c for c in schema.fieldNames() if c not in key]).select(*schema.fieldNames()).withColumns(_folders(vessel, time))
+    delivered = batch.select(*schema.fieldNames()).withColumns(_folders(vessel, time))
+    batch = keep_least_of_repeated(delivered, key, order=[c for c in schema.fieldNames() if c not in key])
     if storage.exists(spark, path):
-        months = batch.agg(F.min("_month"), F.max("_month")).first()
+        months = delivered.agg(F.min("_month"), F.max("_month")).first()
         stored = _read_folders(spark, path, schema).where(F.col("_month").between(*months))
-        touched = batch.select("_vessel", "_month").distinct()
+        touched = delivered.select("_vessel", "_month").distinct()
         batch = merge_by_key(attach_small(stored, touched, on=["_vessel", "_month"], how="left_semi").select(*batch.columns), batch, key)
     (batch.repartitionByRange(*key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_vessel", "_month").parquet(path))

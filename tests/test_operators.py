@@ -217,3 +217,16 @@ def test_constant_channel_has_no_scaled_value(spark):
     rows = spark.range(40).repartition(4).selectExpr("1L as vessel_code", "83.7D as a", "83.7D as b")
     assert standardize(rows, ["a"])[0].where("a_norm is not null").count() == 0
     assert pooled_zscore(rows, ["a", "b"]).selectExpr("explode(z) as z").where("z is not null").count() == 0
+
+
+def test_only_repeated_keys_are_compared(spark, capsys):
+    from keelson.operators.dedup import keep_least, keep_least_of_repeated, split_repeated
+    rows = [(1, t(0), 2.0), (1, t(0), None), (1, t(1), 3.0), (2, t(0), 4.0), (None, t(0), 6.0), (None, t(0), 5.0), (3, None, 7.0)]
+    df = spark.createDataFrame(rows, "vessel_code long, datetime timestamp, a double")
+    single, several = split_repeated(df, ["vessel_code", "datetime"])
+    assert sorted(r.a for r in single.collect()) == [3.0, 4.0] and several.count() == 5
+    single.explain()
+    plan = capsys.readouterr().out.split("InMemoryTableScan")[0]
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    want = keep_least(df, ["vessel_code", "datetime"]).collect()
+    assert sorted(map(str, keep_least_of_repeated(df, ["vessel_code", "datetime"]).collect())) == sorted(map(str, want))

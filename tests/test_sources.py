@@ -85,3 +85,15 @@ def test_per_vessel_tables_stack_back_to_the_feed(spark, tmp_path):
     back = read_per_vessel(spark, glob, df.schema)
     assert back.count() == 3
     assert back.where(F.col(fleet.ENTITY) == 5).count() == 2
+
+
+def test_a_merge_does_not_shuffle_the_stored_rows_it_keeps(spark, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the batch were large
+    try:
+        stored, batch = (spark.createDataFrame([(v, T, 1.0) for v in vessels], SCHEMA) for vessels in ((5, 6), (6, 7)))
+        merge_by_key(stored, batch).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out.split("InMemoryTableScan")[0]
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
