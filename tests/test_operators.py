@@ -219,6 +219,14 @@ def test_constant_channel_has_no_scaled_value(spark):
     assert pooled_zscore(rows, ["a", "b"]).selectExpr("explode(z) as z").where("z is not null").count() == 0
 
 
+def test_training_rows_are_dealt_out_evenly(spark):
+    from keelson.operators.regression import in_even_parts
+    rows = spark.range(1000).coalesce(1)
+    sizes = [r["count"] for r in in_even_parts(rows, 100).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert in_even_parts(rows, 1000) is rows
+
+
 def test_only_repeated_keys_are_compared(spark, capsys):
     from keelson.operators.dedup import keep_least, keep_least_of_repeated, split_repeated
     rows = [(1, t(0), 2.0), (1, t(0), None), (1, t(1), 3.0), (2, t(0), 4.0), (None, t(0), 6.0), (None, t(0), 5.0), (3, None, 7.0)]
