@@ -35,9 +35,9 @@ def without_gaps(rows: DataFrame, ranges: dict, buckets=None) -> DataFrame:
     return collapse_banks(gap_fill(clip(rows, ranges), channels, buckets=buckets), skip_missing=True)
 
 
-def cleaned_unscaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aligned, pruned rows of every vessel, clipped, gap-filled and with banks collapsed."""
-    rows = aligned_table(spark, data_dir)
+def cleaned_unscaled(spark: SparkSession, data_dir: str, vessels=None) -> DataFrame:
+    """Aligned, pruned rows of ``vessels`` (default: all), clipped, gap-filled and with banks collapsed."""
+    rows = aligned_table(spark, data_dir, vessels=vessels)
     ranges = engine_ranges(spark, data_dir, [c for c in rows.columns if c not in KEY])
     return without_gaps(rows, ranges, engine_bucket_plan(spark, data_dir))
 
@@ -49,9 +49,9 @@ def scale_features(df: DataFrame, stats: DataFrame) -> DataFrame:
     return scaled.select(*KEY, *[F.col(f"{c}_norm").alias(c) for c in features], fleet.LABEL)
 
 
-def cleaned_table(spark: SparkSession, data_dir: str):
-    """(cleaned rows of every vessel, one-row training statistics)."""
-    base = materialize(cleaned_unscaled(spark, data_dir), "cleaned-unscaled")
+def cleaned_table(spark: SparkSession, data_dir: str, vessels=None):
+    """(cleaned rows of ``vessels``, by default of all, one-row training statistics); the training vessels must be among them."""
+    base = materialize(cleaned_unscaled(spark, data_dir, vessels), "cleaned-unscaled")
     features = [c for c in base.columns if c not in KEY and c != fleet.LABEL]
     stats = channel_stats(base.where(F.col(fleet.ENTITY).isin(fleet.TRAINING_VESSELS)), features)
     stats = spark.createDataFrame([stats.first()], stats.schema)
@@ -66,9 +66,8 @@ def cleaned_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_job_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the speed model on the cleaned training rows; store cleaning and scaling beside it."""
-    rows, stats = cleaned_table(spark, data_dir)
-    train = rows.where(F.col(fleet.ENTITY).isin(fleet.TRAINING_VESSELS))
-    features = [c for c in rows.columns if c not in KEY and c != fleet.LABEL]
+    train, stats = cleaned_table(spark, data_dir, fleet.TRAINING_VESSELS)
+    features = [c for c in train.columns if c not in KEY and c != fleet.LABEL]
     options = {"cleaning": CLEANING, "scaling": stats.first().asDict(), "ranges": engine_ranges(spark, data_dir, fleet.aligned_channels())}
     model = fit_speed_model(train, features=features, options=options)
     model.save(spark, model_path(spark, data_dir, "speed-model-cleaned"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from keelson.plans import cleaning, statistics, tables
 
@@ -65,3 +67,13 @@ def test_dedup_cuts_repeats_before_the_shuffle(spark):
     """The survivor filter becomes a per-partition group limit ahead of the exchange."""
     text = plan_text(tables.scan_engine_feed(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+def test_cleaning_the_training_vessels_alone_gives_the_same_rows(spark):
+    from keelson import fleet
+    from keelson.plans.cleaned import cleaned_unscaled
+    folder = data_dir("sf0.001")
+    alone = cleaned_unscaled(spark, folder, fleet.TRAINING_VESSELS)
+    among = cleaned_unscaled(spark, folder).where(F.col(fleet.ENTITY).isin(fleet.TRAINING_VESSELS))
+    rows = sorted(map(str, alone.collect()))
+    assert rows and rows == sorted(map(str, among.collect()))
