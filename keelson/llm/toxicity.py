@@ -71,44 +71,59 @@ def read_sentences(data: np.ndarray, offsets: np.ndarray) -> Sentences:
     return Sentences(features, np.cumsum(fresh) - 1, row[firsts], starts[firsts], ends[lasts])
 
 
-def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, steps: int = 300) -> SentenceModel:
-    """Learn the sentence model from document labels by gradient descent on the noisy-or likelihood.
-
-    ``importance`` is the number of labelled documents that each sampled one stands for.
-    Only features that toxic documents hold clearly more often than others get a weight.
-    """
-    toxic = labels.astype(bool)
-    if not toxic.any() or toxic.all():
-        return SentenceModel(np.zeros(0, np.int64), np.zeros(0, np.float32), -20.0 if not toxic.any() else 20.0)
+def telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """The features, 5,000 at most, that toxic documents hold clearly more often than others."""
     held = np.zeros((2, SIZE), np.float32)
-    parts, at, documents = [], 0, []
-    for first, data, offsets in runs(pa.array(texts, pa.string())):
+    for first, data, offsets in runs(texts):
         s = read_sentences(data, offsets)
         pairs = np.unique(s.row[s.sentence].astype(np.int64) * SIZE + s.features)
         y = toxic[first + pairs // SIZE]
         for k in (0, 1):
             held[k] += np.bincount(pairs[y == bool(k)] % SIZE, minlength=SIZE)
-        parts.append((s.features, s.sentence + at))
-        documents.append(s.row + first)
-        at += len(s.row)
-    document = np.concatenate(documents)
     n0, n1 = (~toxic).sum(), toxic.sum()
-    share = (held[0] + held[1]) / (n0 + n1)
-    z = (held[1] / n1 - held[0] / n0) / np.sqrt(share * (1 - share) * (1 / n0 + 1 / n1) + 1e-12)
-    z[(held[1] < 3) | (share > 0.5)] = 0
-    z[0] = 0
-    chosen = np.sort(np.argsort(-z)[:5000])
-    chosen = chosen[z[chosen] > 4]
+    common = np.flatnonzero(held[1] >= 3)
+    common = common[common > 0]
+    h0, h1 = held[:, common]
+    share = (h0 + h1) / (n0 + n1)
+    z = (h1 / n1 - h0 / n0) / np.sqrt(share * (1 - share) * (1 / n0 + 1 / n1) + 1e-12)
+    z[share > 0.5] = 0
+    best = np.argsort(-z, kind="stable")[:5000]
+    return np.sort(common[best[z[best] > 4]])
+
+
+def occurrences(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every occurrence of the chosen features, as its place among them and its sentence, and each sentence's document."""
     place = np.full(SIZE, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    cells = [np.nonzero(place[f] >= 0) + (f, s) for f, s in parts]
-    feature = np.concatenate([place[f[a, b]] for a, b, f, _ in cells])
-    sentence = np.concatenate([s[b] for _, b, _, s in cells])
+    features, sentences, documents, at = [], [], [], 0
+    for first, data, offsets in runs(texts):
+        s = read_sentences(data, offsets)
+        places = place[s.features]
+        kind, word = np.nonzero(places >= 0)
+        features.append(places[kind, word])
+        sentences.append(s.sentence[word] + at)
+        documents.append(s.row + first)
+        at += len(s.row)
+    return np.concatenate(features), np.concatenate(sentences), np.concatenate(documents)
+
+
+def fit(texts: pa.Array, labels: np.ndarray, importance: np.ndarray, steps: int = 300) -> SentenceModel:
+    """Learn the sentence model from document labels by gradient descent on the noisy-or likelihood.
+
+    ``importance`` is the number of labelled documents that each sampled one stands for.
+    Only features that toxic documents hold clearly more often than others get a weight.  The texts are
+    read twice, to choose these features and to find them, so that those of all words are never held at once.
+    """
+    toxic = labels.astype(bool)
+    if not toxic.any() or toxic.all():
+        return SentenceModel(np.zeros(0, np.int64), np.zeros(0, np.float32), -20.0 if not toxic.any() else 20.0)
+    chosen = telling_features(texts, toxic)
+    feature, sentence, document = occurrences(texts, chosen)
     w, b = np.zeros(len(chosen)), -6.0
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     importance = importance / importance.mean()
     for step in range(1, steps + 1):
-        score = np.bincount(sentence, w[feature], minlength=at) + b
+        score = np.bincount(sentence, w[feature], minlength=len(document)) + b
         chance = 1 / (1 + np.exp(-score))
         total = np.bincount(document, np.logaddexp(0, score), minlength=len(texts))
         pull = np.where(toxic, -1 / np.expm1(np.clip(total, 1e-6, 50)), 1.0) * importance
@@ -131,14 +146,14 @@ def train(docs: DataFrame, labels: DataFrame, sample: dict[int, int] = SAMPLE) -
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not counts:
-        return fit([], np.zeros(0), np.zeros(0))
+        return fit(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample[k] / n))]), F.col("toxic"))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # about 8,000 ids
-            .where("text is not null").collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    y = np.array([r["toxic"] for r in rows])
-    return fit([r["text"] for r in rows], y, np.array([max(1.0, counts[k] / sample[k]) for k in y]))
+            .where("text is not null").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+    texts, y = rows["text"].combine_chunks(), rows["toxic"].to_numpy()
+    del rows
+    return fit(texts, y, np.array([max(1.0, counts[k] / sample[k]) for k in y]))
 
 
 def score(docs: DataFrame, model: SentenceModel, threshold: float = 0.5) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import textwrap
+import weakref
 from collections import Counter
 from email.parser import BytesParser
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keelson.llm import archives, decontamination, fingerprints, language, licences, likelihood, mixing, shingles, suffixes, toxicity
@@ -194,6 +196,22 @@ def test_toxic_words_are_learned_and_located(spark):
     assert scored[900]["toxicity"] == scored[901]["toxicity"] == 0
 
 
+def test_toxicity_is_learned_without_holding_the_features_of_all_words(monkeypatch):
+    rng = random.Random(6)
+    texts = pa.array([f"{words(rng, 100)} " * 800 for _ in range(8)], pa.string())
+    read, seen, held = toxicity.read_sentences, [], []
+
+    def watched(data, offsets):
+        held.append(sum(ref() is not None for ref in seen))
+        found = read(data, offsets)
+        seen.append(weakref.ref(found.features))
+        return found
+
+    monkeypatch.setattr(toxicity, "read_sentences", watched)
+    toxicity.fit(texts, np.arange(8) % 2, np.ones(8), steps=2)
+    assert len(held) >= 8 and max(held) <= 1
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     sounds = {"one": ("ba", "de", "fi"), "two": ("ort", "ulm", "est")}
