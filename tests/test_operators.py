@@ -227,6 +227,12 @@ def test_training_rows_are_dealt_out_evenly(spark):
     assert in_even_parts(rows, 1000) is rows
 
 
+def test_a_task_holds_no_more_than_about_100_mb_of_training_rows(spark):
+    from keelson.operators.regression import in_even_parts
+    dealt = in_even_parts(spark.range(150_000).coalesce(1)).groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in dealt.collect()) * 1500 <= 100e6
+
+
 def test_only_repeated_keys_are_compared(spark, capsys):
     from keelson.operators.dedup import keep_least, keep_least_of_repeated, split_repeated
     rows = [(1, t(0), 2.0), (1, t(0), None), (1, t(1), 3.0), (2, t(0), 4.0), (None, t(0), 6.0), (None, t(0), 5.0), (3, None, 7.0)]
