@@ -246,23 +246,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = EDITS) -> D
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         rows.sort(key=lambda r: (str(r["item_id"]), r["text"]))
-        for q in range(SHORT_Q, Q + 1):
-            if (found := index([r["item_id"] for r in rows], [r["text"] for r in rows], edits, q)).ids:
-                out = add_leaks(out, found)
+        found = [index([r["item_id"] for r in rows], [r["text"] for r in rows], edits, q) for q in range(SHORT_Q, Q + 1)]
+        if found := [items for items in found if items.ids]:
+            out = add_leaks(out, found)
     return out
 
 
-def add_leaks(docs: DataFrame, items: Items) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def add_leaks(docs: DataFrame, indexes: list[Items]) -> DataFrame:
+    """Look for the items of all ``indexes`` in one pass, by one Python worker for each task."""
+    shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
-        table = np.zeros(1 << TABLE_BITS, bool)
-        table[items.hashes >> np.uint64(64 - TABLE_BITS)] = True
+        tables = []
+        for items in shared.value:
+            tables.append(np.zeros(1 << TABLE_BITS, bool))
+            tables[-1][items.hashes >> np.uint64(64 - TABLE_BITS)] = True
         for batch in batches:
-            found = [f for _, d, o in runs(batch.column(batch.schema.get_field_index("text"))) for f in search(items, table, d, o)]
             k = batch.schema.get_field_index("leaks")
-            leaks = pa.array([a + b for a, b in zip(batch.column(k).to_pylist(), found)], batch.schema.field(k).type)
+            leaks = batch.column(k).to_pylist()
+            for items, table in zip(shared.value, tables):
+                found = [f for _, d, o in runs(batch.column(batch.schema.get_field_index("text"))) for f in search(items, table, d, o)]
+                leaks = [a + b for a, b in zip(leaks, found)]
+            leaks = pa.array(leaks, batch.schema.field(k).type)
             yield batch.set_column(k, batch.schema.field(k), leaks)
 
     return docs.mapInArrow(search_batches, docs.schema)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.texts import Fingerprints, bitmap_of, bucket_bits, deal, in_bitmap, mix, packed, portions, runs, small_batches
+from keelson.llm.texts import Fingerprints, bitmap_place, bitmap_words, bucket_bits, deal, mix, packed, portions, runs, small_batches
 from keelson.sources.workspace import materialize
 
 LENGTH = 200
@@ -38,6 +38,8 @@ NAME_BITS = 27
 #: A repeated name sets one bit for each of these, all in its bucket's part of the bitmap.
 MARKS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 SENT_BYTES = 16 << 20
+#: So many buckets go into one record batch, which is a small part of what a batch of texts sends.
+SENT_BUCKETS = 64
 
 
 def marked_bits(low: np.ndarray, bits: int) -> Iterator[np.ndarray]:
@@ -47,11 +49,10 @@ def marked_bits(low: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 
 
 class Texts:
-    """A run of texts: fingerprints, a key for each row, and how much of a row is left at each byte."""
+    """A run of texts and its fingerprints."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets, self.prints = data, offsets, Fingerprints(data)
-        self.keys = row_keys(self.prints, offsets)
 
     def places(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place, name) of the sampled suffixes of the marked rows."""
@@ -145,7 +146,7 @@ def repeated_samples(docs: DataFrame) -> np.ndarray:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(key, cuts): for each text, by key, the byte ranges that 200-byte strings found elsewhere cover."""
+    """(key, cuts): for each text, by its ``xxhash64``, the byte ranges that 200-byte strings found elsewhere cover."""
     spark = docs.sparkSession
     bits = bucket_bits(spark) + 4  # strings take more room than names
     shared = spark.sparkContext.broadcast(repeated_samples(docs))
@@ -169,18 +170,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                         sent[d] = [m, data[a:b], c]
                         size += b - a
                 if size > SENT_BYTES:
-                    yield by_bucket(sent)
+                    yield from by_bucket(sent)
                     sent, size = {}, 0
-            yield by_bucket(sent)
+            yield from by_bucket(sent)
 
-    def by_bucket(sent: dict[int, list]) -> pa.RecordBatch:
+    def by_bucket(sent: dict[int, list]) -> Iterator[pa.RecordBatch]:
         buckets: dict[int, list] = {}
         for d, (m, string, c) in sent.items():
             buckets.setdefault(m, []).append((d, string, c))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(buckets.keys(), pa.int32()), pa.array([np.array([x[0] for x in v], np.int64).tobytes() for v in buckets.values()], pa.binary()),
-             pa.array([np.array([(len(x[1]), x[2]) for x in v], np.int64).tobytes() for v in buckets.values()], pa.binary()),
-             pa.array([b"".join(x[1] for x in v) for v in buckets.values()], pa.binary())], names=["bucket", "strings", "sizes", "data"])
+        numbers = list(buckets)
+        for k in range(0, len(numbers), SENT_BUCKETS):
+            part = [buckets[m] for m in numbers[k:k + SENT_BUCKETS]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers[k:k + SENT_BUCKETS], pa.int32()), pa.array([np.array([x[0] for x in v], np.int64).tobytes() for v in part], pa.binary()),
+                 pa.array([np.array([(len(x[1]), x[2]) for x in v], np.int64).tobytes() for v in part], pa.binary()),
+                 pa.array([b"".join(x[1] for x in v) for v in part], pa.binary())], names=["bucket", "strings", "sizes", "data"])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         strings = np.frombuffer(b"".join(group.strings), np.int64)
@@ -210,12 +214,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys, first = batch.column(1).to_numpy(), 0
             for texts, start, end, _, row, _ in remaining(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(texts.prints.of(start, end).view(np.int64)), pa.array(texts.keys[row]), pa.array(start - texts.offsets[row])], names=["string", "key", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(texts.prints.of(start, end).view(np.int64)), pa.array(keys[first + row]), pa.array(start - texts.offsets[row])], names=["string", "key", "at"])
+                first += len(texts.offsets) - 1
 
     texts = docs.select("text")
     found = texts.mapInArrow(send, "bucket int, strings binary, sizes binary, data binary").groupBy("bucket").applyInPandas(merge, "string long, low long, high long")
-    return (texts.mapInArrow(own, "string long, key long, at long").join(found, "string")
+    return (docs.select("text", F.xxhash64("text")).mapInArrow(own, "string long, key long, at long").join(found, "string")
             .groupBy("key").agg(F.collect_set(F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))).alias("cuts")))
 
 
@@ -230,16 +236,9 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     small_batches(docs.sparkSession)
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
     cuts = materialize(repeated_passages(docs), "passages")
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(cuts, "key"))
     names = docs.columns
     types = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
 
-    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [row_keys(Fingerprints(d), o) for _, d, o in runs(batch.column(batch.schema.get_field_index("text")))]
-            keys = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, mask=~in_bitmap(shared.value, keys))], names=[*names, "passage_key"])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             k = batch.schema.get_field_index("text")
@@ -260,11 +259,14 @@ def remove_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(c, pa.int64()), pa.array(d, pa.string())],
                                              names=[*names, "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    keyed = docs.mapInArrow(key, f"{types}, passage_key long")
-    # Only texts that may have cuts are shuffled to meet them.
-    met = keyed.where("passage_key is not null").join(cuts.withColumnRenamed("key", "passage_key"), "passage_key", "left").select(*[F.col(f"`{n}`") for n in names], "cuts")
-    plain = keyed.where("passage_key is null").select(*[F.col(f"`{n}`") for n in names], F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))
-    return plain.unionByName(met).mapInArrow(cut, f"{types}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    # Only texts that may have cuts are shuffled to meet them.  Spark tells them apart by itself, so a task
+    # needs one Python worker, not a second one that feeds the first.
+    word, bit = bitmap_place("key")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("key")).withColumn("word", word)
+    marked = keyed.join(F.broadcast(bitmap_words(cuts, "key")), "word", "left").withColumn("may_have_cuts", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False)))
+    met = marked.where("may_have_cuts").join(cuts, "key", "left").select("row.*", "cuts")
+    plain = marked.where("not may_have_cuts").select("row.*", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))
+    return plain.union(met).mapInArrow(cut, f"{types}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

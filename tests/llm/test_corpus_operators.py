@@ -96,6 +96,14 @@ def test_repeated_passages_equal_brute_force(docs, rows):
     assert Counter(map(tuple, found.collect())) == want
 
 
+def test_a_task_needs_one_python_worker(spark, docs, capsys):
+    """Python steps in a row each keep a worker, with its memory, for every task that an executor runs; made-up items."""
+    items = spark.createDataFrame([(k, words(random.Random(k), 40)[:n]) for k, n in enumerate((12, 20, 30, 80))], "item_id long, text string")
+    for found in (suffixes.remove_passages(docs), decontamination.find_leaks(docs, items)):
+        found.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % suffixes.PERIOD for a in suffixes.COVER for b in suffixes.COVER} == set(range(suffixes.PERIOD))
 
