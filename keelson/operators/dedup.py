incremental_merge_readings: read a delivery less often when merging it

Symptom: Merging a delivery read it again for every lookup: for the months it holds, for the folders it touches, for the keys it replaces (choosing among repeated rows each time), and once more for rows without a key. Writing by key ranges then computed the merged rows twice.
Evidence: On 0.01 GB the profiler counts 640,596 rows read for 44,886 rows of input, and 144 MB of shuffle read.
Fix: Months and folders come from one small table, replaced keys from the key columns alone, and repeated rows and rows without a key from one pass. Rows are dealt out by vessel and month, the folders they are written to, so no trial run is needed to find ranges.
Effect: at 1 GB of input CPU 1823 -> 1527 s, shuffle 5.39 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 3.42 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 6883 -> 6028 s, shuffle 31.67 -> 31.55 GB, spill 0.00 -> 0.00 GB, read 37.55 -> 20.15 GB, longest task 43 -> 46 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1831 -> 1694 s, shuffle 5.39 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 3.42 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -62,10 +62,10 @@ def split_repeated(df: DataFrame, key) -> tuple[DataFrame, DataFrame]:
     """
     key = list(key)
     whole = drop_null_keys(df, key)
-    repeated = whole.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1").select(*key)
-    unnamed = df.where(reduce(or_, [F.col(k).isNull() for k in key]))
+    repeated = whole.groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    several = reduce(or_, [F.col(k).isNull() for k in key], F.col("_copies").isNotNull())
     return (attach_small(whole, repeated, on=key, how="left_anti").select(*df.columns),
-            attach_small(whole, repeated, on=key, how="left_semi").select(*df.columns).unionByName(unnamed))
+            attach_small(df, repeated, on=key, how="left").where(several).select(*df.columns))
 
 
 def keep_least_of_repeated(df: DataFrame, key, order=None) -> DataFrame:

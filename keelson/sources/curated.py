@@ -33,17 +33,18 @@ def read_curated(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/{latest}").select(*schema.fieldNames())
 
 
-def merge_by_key(stored: DataFrame, batch: DataFrame, key=fleet.KEY) -> DataFrame:
+def merge_by_key(stored: DataFrame, batch: DataFrame, key=fleet.KEY, batch_keys: DataFrame | None = None) -> DataFrame:
     """Upsert: ``batch`` rows replace stored rows with the same key; new keys are inserted.
 
     ``batch`` must hold one row per key.  Stored rows whose key the batch does not
     touch pass through; the anti join and the union keep every other row whole.
     The keys to replace are found first, from the key columns alone, so that stored
-    rows are not shuffled for a few replacements.  Merging the same batch again
-    gives the same table.
+    rows are not shuffled for a few replacements.  ``batch_keys`` has the same keys
+    where they can be had without choosing the batch's rows.  Merging the same
+    batch again gives the same table.
     """
     key = list(key)
-    replaced = stored.select(*key).join(batch.select(*key), on=key, how="left_semi")
+    replaced = stored.select(*key).join((batch if batch_keys is None else batch_keys).select(*key), on=key, how="left_semi")
     kept = attach_small(stored, replaced, on=key, how="left_anti").select(*stored.columns)
     return kept.unionByName(batch.select(*stored.columns))
 
@@ -65,16 +66,21 @@ def merge_partitions(spark: SparkSession, path: str, batch: DataFrame, schema, k
     For tables too large to write anew with every delivery, as :func:`upsert` does.  Of batch rows that share
     a key the least survives.  Each touched folder is replaced once all new rows are written; a merge
     that breaks off between two folders is completed by merging the same batch again.
+
+    Everything looked up before the write comes from the key columns.  Rows are then dealt out by
+    folder, which, unlike ranges of keys, needs no trial run over the merged rows; adaptive execution
+    splits folders that are too large for a task and joins small ones.
     """
     vessel, time = key
     delivered = batch.select(*schema.fieldNames()).withColumns(_folders(vessel, time))
     batch = keep_least_of_repeated(delivered, key, order=[c for c in schema.fieldNames() if c not in key])
     if storage.exists(spark, path):
-        months = delivered.agg(F.min("_month"), F.max("_month")).first()
+        touched = delivered.select("_vessel", "_month").distinct().persist()
+        months = touched.agg(F.min("_month"), F.max("_month")).first()
         stored = _read_folders(spark, path, schema).where(F.col("_month").between(*months))
-        touched = delivered.select("_vessel", "_month").distinct()
-        batch = merge_by_key(attach_small(stored, touched, on=["_vessel", "_month"], how="left_semi").select(*batch.columns), batch, key)
-    (batch.repartitionByRange(*key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stored = attach_small(stored, touched, on=["_vessel", "_month"], how="left_semi").select(*batch.columns)
+        batch = merge_by_key(stored, batch, key, batch_keys=delivered.select(*key).distinct())
+    (batch.hint("rebalance", "_vessel", "_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_vessel", "_month").parquet(path))
     return _read_folders(spark, path, schema).select(*schema.fieldNames())
 

@@ -67,6 +67,29 @@ def test_merging_rewrites_only_the_months_it_touches(spark, tmp_path):
     assert merge_partitions(spark, path, spark.createDataFrame([], SCHEMA), schema).count() == len(want)
 
 
+def test_a_merge_looks_keys_up_before_it_reads_the_rows_of_its_batch(spark, tmp_path):
+    path, schema = str(tmp_path / "readings"), spark.createDataFrame([], SCHEMA).schema
+    stored = [(v, T + timedelta(hours=h), 1.0) for v in (5, 6) for h in range(500)]
+    merge_partitions(spark, path, spark.createDataFrame(stored, SCHEMA), schema)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    # Half of the keys are stored, some come twice or with a null part, and one comes for a fifth of the rows.
+    rows = [(v, T + timedelta(hours=h), float(h)) for v in (5, 7) for h in range(250, 350)] + [(5, T + timedelta(hours=300), None)] * 50
+    rows += [(None, T, 1.0), (5, None, 1.0)]
+    batch = spark.createDataFrame(rows, SCHEMA).mapInArrow(counted, SCHEMA).where("vessel_code is not null and datetime is not null")
+    merged = merge_partitions(spark, path, batch, schema)
+    assert seen.value <= 5 * len(rows)
+
+    want = {(v, t): a for v, t, a in stored} | {(v, t): a for v, t, a in rows if v and t}
+    got = merged.withColumn("at", F.unix_seconds("datetime")).collect()
+    assert len(got) == len(want) and {(r.vessel_code, r.at): r.a for r in got} == {(v, int(t.timestamp())): a for (v, t), a in want.items()}
+
+
 def test_merge_replaces_and_inserts_and_is_idempotent(spark):
     stored = spark.createDataFrame([(5, T, 1.0), (6, T, 2.0)], SCHEMA)
     batch = spark.createDataFrame([(6, T, 9.0), (7, T, 3.0)], SCHEMA)
