@@ -212,6 +212,30 @@ def test_hot_group_of_copies_keeps_exactly_one(spark):
     assert [(r.vessel_code, r.n_rows, r.n_versions) for r in conflicts] == [(5, 501, 2)]
 
 
+def test_quarantine_keeps_every_row_once_and_reads_the_feed_four_times(spark, tmp_path):
+    from keelson.plans.quality import quarantine
+    at = datetime(2017, 1, 1, tzinfo=timezone.utc)
+    # (vessel, time, a, file, row): copies lie in two files, partly at the same position; vessel 5 has a fifth of all rows at one time.
+    want = {(6, at + timedelta(hours=h), float(h), "f", h): None for h in range(70)}
+    want |= {(7, at + timedelta(hours=h), 1.0, f, h): "duplicate" if f == "g" else None for h in range(5) for f in "fg"}
+    want |= {(5, at, None if i == 9 else 2.0, "g", 100 + i): None if i == 9 else "duplicate" for i in range(25)}
+    want |= {(None, at, 1.0, "g", 200): "null_key", (None, at, 1.0, "g", 201): "null_key", (6, None, 1.0, "g", 202): "null_key", (None, None, None, "g", 203): "null_key"}
+    want |= {(6, at.replace(year=y), 1.0, "g", 204 + y): "outside_window" for y in (2015, 2019)} | {(6, at.replace(year=2019), 1.0, "g", 300): "outside_window"}
+    schema = "vessel_code long, datetime timestamp, a double, _file string, _row long, place string"
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    feed = spark.createDataFrame([(*r, f"{r[3]}{r[4]}") for r in want], schema).repartition(5).mapInArrow(counted, schema)
+    rejected = quarantine(feed, f"{tmp_path}/accepted", f"{tmp_path}/rejected")
+    assert seen.value <= 4 * len(want)
+    got = [(r.place, None) for r in spark.read.parquet(f"{tmp_path}/accepted").collect()] + [(r.place, r.reason) for r in rejected.collect()]
+    assert sorted(got, key=str) == sorted(((f"{r[3]}{r[4]}", reason) for r, reason in want.items()), key=str)
+
+
 def test_constant_channel_has_no_scaled_value(spark):
     from keelson.operators.scale import pooled_zscore, standardize
     rows = spark.range(40).repartition(4).selectExpr("1L as vessel_code", "83.7D as a", "83.7D as b")
